@@ -22,11 +22,24 @@ FRESHNESS_AS_OF = "2026-07-07 00:00:00"
 class Models:
     """Lazily composed models over one folder of input tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, postings: DataFrame | None = None,
+                 observations: DataFrame | None = None):
         self.t = Tables(spark, tables_dir)
+        self._postings = postings
+        self._observations = observations
+
+    @property
+    def postings(self) -> DataFrame:
+        """The posting catalog (the stored table unless another frame was given)."""
+        return self._postings if self._postings is not None else self.t.job_postings
+
+    @property
+    def observations(self) -> DataFrame:
+        """The sighting history (the stored table unless another frame was given)."""
+        return self._observations if self._observations is not None else self.t.observations
 
     def chosen(self) -> DataFrame:
-        return staging.chosen_postings(self.t.job_postings)
+        return staging.chosen_postings(self.postings)
 
     def chosen_with_groups(self) -> DataFrame:
         return staging.with_fingerprints(self.chosen())
@@ -38,16 +51,16 @@ class Models:
         return staging.skills_from_chosen(self.chosen(), self.t.skill_dictionary)
 
     def role_daily(self) -> DataFrame:
-        return marts.role_demand_daily(self.t.observations, self.groups())
+        return marts.role_demand_daily(self.observations, self.groups())
 
     def skill_daily(self) -> DataFrame:
-        return marts.skill_demand_daily(self.t.observations, self.skills(), self.groups())
+        return marts.skill_demand_daily(self.observations, self.skills(), self.groups())
 
     def skill_summary(self) -> DataFrame:
         return marts.skill_demand_summary(self.skill_daily())
 
     def latest(self) -> DataFrame:
-        return marts.latest_postings(self.chosen_with_groups(), self.t.observations)
+        return marts.latest_postings(self.chosen_with_groups(), self.observations)
 
     def comparable(self) -> DataFrame:
         return reports.comparable_skill_demand(self.skill_daily(),

@@ -107,10 +107,8 @@ def is_one_json_object(line: str | Column) -> Column:
     trailing garbage or a second value after the object.
     """
     text = col(line)
-    return (
-        F.json_object_keys(text).isNotNull()
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1))
-    )
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    return F.json_object_keys(text).isNotNull() & F.coalesce(one_value, F.lit(False))
 
 
 def is_blank(line: str | Column) -> Column:

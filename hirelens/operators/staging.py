@@ -145,19 +145,25 @@ def _padded_text(description: str) -> F.Column:
 def _literal_matches(chosen: DataFrame, entries: list) -> DataFrame:
     """Tag skills with one literal LIKE per dictionary entry in a single projection.
 
-    A literal ``'% word %'`` pattern is simplified by Catalyst to a substring
-    search, so the whole tagging stays in generated code with no join.
+    The padded text is computed once in its own projection; each literal
+    ``'% word %'`` pattern is then simplified by Catalyst to a substring
+    search on it, so the tagging stays in generated code with no join.
     """
-    text = _padded_text("description")
-    hits = F.array_compact(F.array(*[
-        F.when(text.like(f"% {e['pattern']} %"),
-               F.struct(F.lit(e["skill"]).alias("skill"), F.lit(e["category"]).alias("category")))
-        for e in entries
-    ]))
-    return (chosen.withColumn("hit", F.explode(hits))
-            .withColumn("skill", F.col("hit.skill"))
-            .withColumn("category", F.col("hit.category"))
-            .drop("hit"))
+    with_text = chosen.withColumn("_text", _padded_text("description"))
+    text = F.col("_text")
+    # Plain array + explode + filter keeps every step in generated code
+    # (a lambda-based array filter would force interpreted evaluation).
+    hits = F.array(*[
+        F.when(text.like(f"% {e['pattern']} %"), F.lit(i))
+        for i, e in enumerate(entries)
+    ])
+    skills = F.array(*[F.lit(e["skill"]) for e in entries])
+    categories = F.array(*[F.lit(e["category"]) for e in entries])
+    return (with_text.withColumn("_hit", F.explode(hits)).drop("_text")
+            .filter(F.col("_hit").isNotNull())
+            .withColumn("skill", F.element_at(skills, F.col("_hit") + 1))
+            .withColumn("category", F.element_at(categories, F.col("_hit") + 1))
+            .drop("_hit"))
 
 
 def _ngram_matches(chosen: DataFrame, dictionary: DataFrame, lengths: list[int]) -> DataFrame:
@@ -176,9 +182,9 @@ def skills_from_chosen(chosen: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Posting-skill pairs for chosen postings; see ``posting_skills``."""
     patterns = load_skill_dictionary(dictionary)
     with_text = chosen.filter(F.col("description").isNotNull())
-    n_patterns = patterns.count()
-    if n_patterns <= LITERAL_MATCH_MAX_PATTERNS:
-        entries = patterns.collect()
+    # One small job: at most LITERAL_MATCH_MAX_PATTERNS + 1 entries reach the driver.
+    entries = patterns.limit(LITERAL_MATCH_MAX_PATTERNS + 1).collect()
+    if len(entries) <= LITERAL_MATCH_MAX_PATTERNS:
         matched = _literal_matches(with_text, entries) if entries else with_text.limit(0) \
             .withColumn("skill", F.lit(None).cast("string")).withColumn("category", F.lit(None).cast("string"))
     else:

@@ -102,13 +102,14 @@ def title_case(c: str | Column) -> Column:
 def is_one_json_object(line: str | Column) -> Column:
     """True when the text is exactly one JSON object (surrounding white space allowed).
 
-    ``json_object_keys`` is NULL unless the text starts with a valid object, and
-    wrapping the text in brackets and asking for the array length rejects
-    trailing garbage or a second value after the object.
+    Wrapping the text in brackets and asking for the array length parses it
+    once and rejects invalid JSON, trailing garbage or a second value; the
+    single value is an object when the text starts with '{'.
     """
     text = col(line)
     one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
-    return F.json_object_keys(text).isNotNull() & F.coalesce(one_value, F.lit(False))
+    starts_object = text.rlike("^\\s*\\{")
+    return F.coalesce(one_value & starts_object, F.lit(False))
 
 
 def is_blank(line: str | Column) -> Column:

@@ -81,17 +81,29 @@ def _salary(text_col: F.Column) -> F.Column:
 
 
 def map_parsed(parsed: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Flatten well-formed parsed lines to the catalog's typed columns (plus line key and reason).
+    """Flatten parsed lines to the catalog's typed columns, keeping every non-blank line.
 
     Salaries are a JSON number or numeric text rounded half away from zero to
     2 decimals (NULL when absent, not numeric or over 10 integer digits);
     created is an ISO 8601 instant in UTC. ``reject_reason`` is the first
-    rule the payload breaks, NULL when the catalog accepts it.
+    rule a well-formed payload breaks (NULL when the catalog accepts it);
+    ``reason`` is 'malformed' for a line that is not one JSON object, else
+    ``reject_reason``. Mapped columns are NULL on malformed lines.
     """
     p = F.col("p")
     created_at = p["created"].try_cast("timestamp")
-    mapped = parsed.filter(~F.col("malformed")).select(
-        *LINE_KEY,
+    salary_min = _salary(p["salary_min"])
+    salary_max = _salary(p["salary_max"])
+    inverted = salary_min.isNotNull() & salary_max.isNotNull() & (salary_min > salary_max)
+    reject = (
+        F.when(F.col("malformed"), F.lit(None).cast("string"))
+        .when(p["id"].isNull() | (p["id"] == F.lit("")), "missing_job_id")
+        .when(_salary_text_is_bad(p["salary_min"]) | _salary_text_is_bad(p["salary_max"]), "bad_salary")
+        .when(p["created"].isNotNull() & created_at.isNull(), "bad_created")
+        .when(inverted, "salary_range")
+    )
+    return parsed.select(
+        *LINE_KEY, "line", "malformed",
         F.lit(source).alias("source"),
         p["id"].alias("job_id"),
         p["title"].alias("job_title"),
@@ -99,31 +111,21 @@ def map_parsed(parsed: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
         p["location"]["display_name"].alias("location"),
         F.col("search_country").alias("country"),
         p["description"].alias("description"),
-        _salary(p["salary_min"]).alias("salary_min"),
-        _salary(p["salary_max"]).alias("salary_max"),
+        salary_min.alias("salary_min"),
+        salary_max.alias("salary_max"),
         p["salary_currency"].alias("currency"),
         p["contract_type"].alias("contract_type"),
         p["category"]["label"].alias("category"),
         p["redirect_url"].alias("redirect_url"),
         created_at.alias("created_at"),
         F.col("line").alias("raw_json"),
-        F.when(p["id"].isNull() | (p["id"] == F.lit("")), "missing_job_id")
-        .when(_salary_text_is_bad(p["salary_min"]) | _salary_text_is_bad(p["salary_max"]), "bad_salary")
-        .when(p["created"].isNotNull() & created_at.isNull(), "bad_created")
-        .alias("reject_reason"),
-    )
-    inverted = (F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull()
-                & (F.col("salary_min") > F.col("salary_max")))
-    return mapped.withColumn(
-        "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-        .when(inverted, F.lit("salary_range")),
-    )
+        reject.alias("reject_reason"),
+    ).withColumn("reason", F.when(F.col("malformed"), F.lit("malformed")).otherwise(F.col("reject_reason")))
 
 
 def map_postings(lines: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Each well-formed archived payload flattened to the catalog's typed columns."""
-    return map_parsed(parse_lines(lines), source).select(*MAPPED_COLUMNS)
+    return map_parsed(parse_lines(lines), source).filter(~F.col("malformed")).select(*MAPPED_COLUMNS)
 
 
 def validate_postings(lines: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -131,21 +133,18 @@ def validate_postings(lines: DataFrame, source: str = DEFAULT_SOURCE) -> DataFra
 
     Rules in order: missing_job_id, bad_salary, bad_created, salary_range.
     """
-    return map_parsed(parse_lines(lines), source).select(*LINE_KEY, "job_id", "reject_reason")
+    return (map_parsed(parse_lines(lines), source).filter(~F.col("malformed"))
+            .select(*LINE_KEY, "job_id", "reject_reason"))
 
 
-def quarantine_from_parsed(parsed: DataFrame, mapped: DataFrame) -> DataFrame:
+def quarantine_from_mapped(mapped: DataFrame) -> DataFrame:
     """Malformed lines plus rejected payloads, each with its reason and original text."""
-    malformed = parsed.filter(F.col("malformed")).select(*LINE_KEY, F.lit("malformed").alias("reason"), "line")
-    rejected = (mapped.filter(F.col("reject_reason").isNotNull())
-                .select(*LINE_KEY, F.col("reject_reason").alias("reason"), F.col("raw_json").alias("line")))
-    return malformed.unionByName(rejected)
+    return mapped.filter(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "line")
 
 
 def quarantine_lines(lines: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Every non-blank line that cannot be loaded, with the reason and the line unchanged."""
-    parsed = parse_lines(lines)
-    return quarantine_from_parsed(parsed, map_parsed(parsed, source))
+    return quarantine_from_mapped(map_parsed(parse_lines(lines), source))
 
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,19 @@ def small(df: DataFrame, max_rows: int = SMALL_TABLE_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame read in fewer partitions than the cluster has cores.
+
+    A small or single-row-group input arrives in one partition; CPU-heavy
+    per-row work (JSON parsing) would then run on one core. Large inputs
+    arrive in many splits and pass through unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """The project's input tables under one folder."""
 

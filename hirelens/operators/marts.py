@@ -19,14 +19,14 @@ DAY_KEY = ["source", "extract_date", "search_country", "search_role"]
 
 
 def sightings(observations: DataFrame) -> DataFrame:
-    """Distinct sighting keys, hash-partitioned by (source, job_id).
+    """Distinct sighting keys (rows with a NULL key column ignored).
 
-    Partitioning on the posting key up front lets the de-duplication and the
-    following joins and per-posting aggregations on (source, job_id) reuse one
-    exchange of the largest table.
+    De-duplication is an aggregation that combines map-side, so a group of
+    exact copies, however large, collapses before any exchange; only then is
+    the result shuffled by (source, job_id) for the joins.
     """
     keyed = observations.select(*SIGHTING_KEY).dropna(subset=SIGHTING_KEY)
-    return keyed.repartition(*POSTING_KEY).dropDuplicates(SIGHTING_KEY)
+    return keyed.dropDuplicates(SIGHTING_KEY)
 
 
 def role_demand_daily(observations: DataFrame, groups: DataFrame) -> DataFrame:
@@ -113,9 +113,10 @@ def posting_lifetimes(observations: DataFrame) -> DataFrame:
     The latest sighting is the smallest (-date, -observed_at, country, role)
     struct, i.e. latest date, then the later-loaded segment, then codes
     ascending. Raw rows (not de-duplicated) feed the ranking so observed_at is
-    available; repeats cannot change a minimum.
+    available; repeats cannot change a minimum, and every aggregate here
+    combines map-side, so copies of one sighting never gather in one task.
     """
-    keyed = observations.dropna(subset=SIGHTING_KEY).repartition(*POSTING_KEY)
+    keyed = observations.select(*SIGHTING_KEY, "observed_at").dropna(subset=SIGHTING_KEY)
     rank = F.struct(
         (-F.unix_date("extract_date")).alias("neg_day"),
         (-F.unix_micros("observed_at")).alias("neg_ts"),

@@ -180,11 +180,12 @@ def source_freshness(job_postings: DataFrame, observations: DataFrame,
                      as_of: dt.datetime | str | None = None) -> DataFrame:
     """Age of the newest load stamp per raw table: pass up to 24 h, warn up to 48 h, else error.
 
-    ``as_of`` is a UTC instant (default: now). An empty table, or one with only
-    NULL stamps, is an error.
+    ``as_of`` is an instant (default: now): an aware datetime, or text with an
+    explicit offset such as '2026-07-07T00:00:00Z'. An empty table, or one
+    with only NULL stamps, is an error.
     """
     if as_of is None:
-        as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        as_of = dt.datetime.now(dt.timezone.utc)
     ref = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else F.lit(as_of)
     newest = (job_postings.agg(F.max("loaded_at").alias("max_ts"))
               .select(F.lit("job_postings").alias("table_name"), "max_ts")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.schemas import FILE_KEY, JOB_POSTINGS_COLUMNS, OBSERVATIONS_COLUMNS
+from hirelens.functions.schemas import JOB_POSTINGS_COLUMNS, OBSERVATIONS_COLUMNS
 from hirelens.operators import load as loader
 from hirelens.session import new_workspace
 from hirelens.sources import archive
@@ -45,11 +45,13 @@ def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _load_whole_archive(spark: SparkSession, tables_dir: str, purpose: str):
+def _load_whole_archive(spark: SparkSession, tables_dir: str, purpose: str,
+                        date_from=None, date_to=None):
     t = Tables(spark, tables_dir)
     catalog = catalog_over(spark, tables_dir, purpose)
     before = catalog.postings()
-    result = loader.load_archive(spark, t.archive_lines, t.search_segments, catalog)
+    lines = archive.select_lines(t.archive_lines, date_from, date_to)
+    result = loader.load_archive(spark, lines, t.search_segments, catalog)
     return before, result
 
 
@@ -68,8 +70,9 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.summary()
 
 
-def load_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    before, result = _load_whole_archive(spark, tables_dir, "load")
+def load_with_quarantine(spark: SparkSession, tables_dir: str, date_from=None, date_to=None) -> DataFrame:
+    """Load the archive (optionally one date range) and return the merged catalog."""
+    before, result = _load_whole_archive(spark, tables_dir, "load", date_from, date_to)
     return loader.catalog_after_load(before, result)
 
 
@@ -79,7 +82,7 @@ def load_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = t.archive_lines
     first_day = lines.agg(F.min("extract_date")).first()[0]
     catalog = catalog_over(spark, tables_dir, "load-run")
-    return loader.load_run(spark, lines, t.search_segments, catalog, first_day, echo=False)
+    return loader.load_run(spark, lines, t.search_segments, catalog, first_day)
 
 
 def ordered_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,5 +90,3 @@ def ordered_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = catalog_over(spark, tables_dir, "backfill")
     return loader.ordered_backfill(spark, t.archive_lines, t.search_segments, catalog)
 
-
-__all__ = ["FILE_KEY"]

@@ -16,7 +16,7 @@ from hirelens.sources.tables import Tables
 # The run-to-check settings of the reports that take parameters.
 SEARCH_DEFAULT_COUNTRY = "de"
 SEARCH_DEFAULT_TERM = " Engineer "
-FRESHNESS_AS_OF = "2026-07-07 00:00:00"
+FRESHNESS_AS_OF = "2026-07-07T00:00:00Z"
 
 
 class Models:

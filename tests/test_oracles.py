@@ -52,3 +52,21 @@ def test_matches_reference_sql(spark, tables, name):
     df = _job(name)(spark, root)
     assert df.columns == rel.columns
     assert _rows(df.collect()) == expected
+
+
+@pytest.mark.parametrize("name,exact,pairs", [
+    ("approx_role_demand_daily", "role_demand_daily",
+     [("est_observed_postings", "observed_posting_count"), ("est_deduped_groups", "deduped_posting_group_count")]),
+    ("approx_skill_demand_daily", "skill_demand_daily",
+     [("est_posting_count", "posting_count"), ("est_deduped_groups", "deduped_posting_group_count")]),
+])
+def test_estimates_within_ten_percent(spark, data_dir, name, exact, pairs):
+    root = os.path.join(data_dir, "sf0.01")
+    keys = ["source", "extract_date", "search_country", "search_role"] + (
+        ["skill"] if "skill" in name else [])
+    est = {tuple(r[k] for k in keys): r for r in queries.__dict__[name](spark, root).collect()}
+    ref = {tuple(r[k] for k in keys): r for r in queries.__dict__[exact](spark, root).collect()}
+    assert est.keys() == ref.keys()
+    for key, row in ref.items():
+        for e, x in pairs:
+            assert abs(est[key][e] - row[x]) <= 0.1 * row[x], (key, e)

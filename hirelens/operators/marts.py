@@ -191,8 +191,12 @@ def latest_postings(chosen_with_groups: DataFrame, observations: DataFrame) -> D
     )
 
 
-def approx_role_demand_daily(observations: DataFrame, groups: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Role demand per day with HyperLogLog++ distinct estimates (no de-duplication pass)."""
+def approx_role_demand_daily(observations: DataFrame, groups: DataFrame, rsd: float = 0.025) -> DataFrame:
+    """Role demand per day with HyperLogLog++ distinct estimates (no de-duplication pass).
+
+    ``rsd`` 0.025 keeps each sketch at 2^11 registers (a few KB per group in
+    the shuffle) while the standard error stays far inside the 10% allowed.
+    """
     keyed = observations.select(*SIGHTING_KEY).dropna(subset=SIGHTING_KEY)
     joined = keyed.join(groups.select(*POSTING_KEY, "posting_group_id"), POSTING_KEY, "left")
     return joined.groupBy(*DAY_KEY).agg(
@@ -202,7 +206,7 @@ def approx_role_demand_daily(observations: DataFrame, groups: DataFrame, rsd: fl
 
 
 def approx_skill_demand_daily(observations: DataFrame, skills: DataFrame, groups: DataFrame,
-                              rsd: float = 0.01) -> DataFrame:
+                              rsd: float = 0.025) -> DataFrame:
     """Skill demand per day with HyperLogLog++ distinct estimates."""
     keyed = observations.select(*SIGHTING_KEY).dropna(subset=SIGHTING_KEY)
     posting_side = (skills.select(*POSTING_KEY, "skill", "category")

@@ -27,6 +27,7 @@ class Models:
         self.t = Tables(spark, tables_dir)
         self._postings = postings
         self._observations = observations
+        self._comparable: DataFrame | None = None
 
     @property
     def postings(self) -> DataFrame:
@@ -63,8 +64,16 @@ class Models:
         return marts.latest_postings(self.chosen_with_groups(), self.observations)
 
     def comparable(self) -> DataFrame:
-        return reports.comparable_skill_demand(self.skill_daily(),
-                                               reports.complete_extract_dates(self.role_daily()))
+        """Skill demand on complete dates, materialized once per job.
+
+        Reports built on it read it several times (window anchor, top skills,
+        trend); checkpointing to the shared checkpoint folder cuts the lineage
+        so the facts behind it are computed once.
+        """
+        if self._comparable is None:
+            self._comparable = reports.comparable_skill_demand(
+                self.skill_daily(), reports.complete_extract_dates(self.role_daily())).checkpoint()
+        return self._comparable
 
     def filtered(self, country: str | None = None, role: str | None = None, window: bool = True) -> DataFrame:
         return reports.filter_skill_demand(self.comparable(), country, role, window)
@@ -251,7 +260,8 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_dedup_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = Models(spark, tables_dir)
-    daily = m.skill_daily()
+    # Both checks read the daily facts; materialize them once.
+    daily = m.skill_daily().checkpoint()
     return quality.check_dedup_bound(daily, marts.skill_demand_summary(daily))
 
 
@@ -262,7 +272,8 @@ def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = Models(spark, tables_dir)
-    daily = m.skill_daily()
+    # The daily facts feed two checks; materialize them once.
+    daily = m.skill_daily().checkpoint()
     return quality.quality_report(m.t.job_postings, m.t.observations, m.t.skill_dictionary,
                                   m.t.search_segments, m.t.display_labels, m.skills(),
                                   daily, marts.skill_demand_summary(daily))

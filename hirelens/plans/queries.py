@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import marts, quality, reports, staging
+from hirelens.session import checkpointed
 from hirelens.sources.tables import Tables
 
 # The run-to-check settings of the reports that take parameters.
@@ -71,8 +72,8 @@ class Models:
         so the facts behind it are computed once.
         """
         if self._comparable is None:
-            self._comparable = reports.comparable_skill_demand(
-                self.skill_daily(), reports.complete_extract_dates(self.role_daily())).checkpoint()
+            self._comparable = checkpointed(reports.comparable_skill_demand(
+                self.skill_daily(), reports.complete_extract_dates(self.role_daily())))
         return self._comparable
 
     def filtered(self, country: str | None = None, role: str | None = None, window: bool = True) -> DataFrame:
@@ -261,7 +262,7 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_dedup_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = Models(spark, tables_dir)
     # Both checks read the daily facts; materialize them once.
-    daily = m.skill_daily().checkpoint()
+    daily = checkpointed(m.skill_daily())
     return quality.check_dedup_bound(daily, marts.skill_demand_summary(daily))
 
 
@@ -273,7 +274,7 @@ def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = Models(spark, tables_dir)
     # The daily facts feed two checks; materialize them once.
-    daily = m.skill_daily().checkpoint()
+    daily = checkpointed(m.skill_daily())
     return quality.quality_report(m.t.job_postings, m.t.observations, m.t.skill_dictionary,
                                   m.t.search_segments, m.t.display_labels, m.skills(),
                                   daily, marts.skill_demand_summary(daily))

@@ -48,3 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/hirelens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder named on the session.
+
+    The context's checkpoint directory is set from ``spark.checkpoint.dir``
+    when only the session setting carries it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/hirelens/rdd-checkpoints")
+    return df.checkpoint()

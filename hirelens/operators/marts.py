@@ -48,17 +48,29 @@ def role_demand_daily(observations: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def skill_demand_daily(observations: DataFrame, skills: DataFrame, groups: DataFrame) -> DataFrame:
+def _skills_with_groups(skills: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """One row per posting and skill with the posting's group id.
+
+    Skills tagged on fingerprinted postings already carry the group id; other
+    skill frames are joined to the groups once.
+    """
+    if "posting_group_id" in skills.columns:
+        return skills.select(*POSTING_KEY, "skill", "category", "posting_group_id")
+    if groups is None:
+        raise ValueError("skills without posting_group_id need the posting groups")
+    return (skills.select(*POSTING_KEY, "skill", "category")
+            .join(groups.select(*POSTING_KEY, "posting_group_id"), POSTING_KEY, "left"))
+
+
+def skill_demand_daily(observations: DataFrame, skills: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Per source, run date, segment and skill: postings seen mentioning it and distinct groups.
 
-    Date and segment are the sighting's. Skills and groups both come from the
-    posting side, so they are joined to each other first (one row per posting
-    and skill) and the sightings are joined to that once.
+    Date and segment are the sighting's. Skills and group ids both come from
+    the posting side (one row per posting and skill), and the sightings are
+    joined to that once.
     """
     s = sightings(observations)
-    posting_side = (skills.select(*POSTING_KEY, "skill", "category")
-                    .join(groups.select(*POSTING_KEY, "posting_group_id"), POSTING_KEY, "left"))
-    joined = s.join(posting_side, POSTING_KEY)
+    joined = s.join(_skills_with_groups(skills, groups), POSTING_KEY)
     key = DAY_KEY + ["skill", "category"]
     per_group = joined.groupBy(*key, "posting_group_id").agg(F.count(F.lit(1)).alias("jobs"))
     daily = per_group.groupBy(*key).agg(
@@ -205,13 +217,11 @@ def approx_role_demand_daily(observations: DataFrame, groups: DataFrame, rsd: fl
     )
 
 
-def approx_skill_demand_daily(observations: DataFrame, skills: DataFrame, groups: DataFrame,
+def approx_skill_demand_daily(observations: DataFrame, skills: DataFrame, groups: DataFrame | None = None,
                               rsd: float = 0.025) -> DataFrame:
     """Skill demand per day with HyperLogLog++ distinct estimates."""
     keyed = observations.select(*SIGHTING_KEY).dropna(subset=SIGHTING_KEY)
-    posting_side = (skills.select(*POSTING_KEY, "skill", "category")
-                    .join(groups.select(*POSTING_KEY, "posting_group_id"), POSTING_KEY, "left"))
-    joined = keyed.join(posting_side, POSTING_KEY)
+    joined = keyed.join(_skills_with_groups(skills, groups), POSTING_KEY)
     return joined.groupBy(*DAY_KEY, "skill", "category").agg(
         F.approx_count_distinct("job_id", rsd).cast("double").alias("est_posting_count"),
         F.approx_count_distinct("posting_group_id", rsd).cast("double").alias("est_deduped_groups"),

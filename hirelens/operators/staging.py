@@ -178,8 +178,12 @@ def _ngram_matches(chosen: DataFrame, dictionary: DataFrame, lengths: list[int])
     return exploded.join(dictionary.withColumnRenamed("pattern", "gram"), "gram").drop("gram")
 
 
-def skills_from_chosen(chosen: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Posting-skill pairs for chosen postings; see ``posting_skills``."""
+def skills_from_chosen(chosen: DataFrame, dictionary: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Posting-skill pairs for chosen postings; see ``posting_skills``.
+
+    ``carry`` names extra posting columns (such as ``posting_group_id``) kept
+    on each pair, so facts needing both skills and groups avoid a join.
+    """
     patterns = load_skill_dictionary(dictionary)
     with_text = chosen.filter(F.col("description").isNotNull())
     # One small job: at most LITERAL_MATCH_MAX_PATTERNS + 1 entries reach the driver.
@@ -208,7 +212,7 @@ def skills_from_chosen(chosen: DataFrame, dictionary: DataFrame) -> DataFrame:
     return matched.select(
         mkid("source", "job_id", "skill").alias("job_skill_id"),
         "source", "job_id", "search_country", "search_role", "posted_date", "extract_date",
-        "skill", "category",
+        "skill", "category", *(carry or []),
     )
 
 

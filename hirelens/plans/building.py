@@ -54,6 +54,7 @@ def build_models(models: Models, target: str) -> dict[str, tuple[str, DataFrame]
     out["int_job_posting_groups"] = ("table", groups)
     skills = staging.skills_from_chosen(chosen, t.skill_dictionary)
     out["int_job_posting_skills"] = ("view", skills)
+    # The skill fact below joins these skills to the stored groups.
     role_daily = _store(marts.role_demand_daily(models.observations, groups), target, "fct_role_demand_daily")
     out["fct_role_demand_daily"] = ("table", role_daily)
     skill_daily = _store(marts.skill_demand_daily(models.observations, skills, groups), target,

@@ -52,11 +52,16 @@ class Models:
     def skills(self) -> DataFrame:
         return staging.skills_from_chosen(self.chosen(), self.t.skill_dictionary)
 
+    def skills_with_groups(self) -> DataFrame:
+        """Posting-skill pairs carrying the posting's group id (tagged on fingerprinted rows)."""
+        return staging.skills_from_chosen(self.chosen_with_groups(), self.t.skill_dictionary,
+                                          carry=["posting_group_id"])
+
     def role_daily(self) -> DataFrame:
         return marts.role_demand_daily(self.observations, self.groups())
 
     def skill_daily(self) -> DataFrame:
-        return marts.skill_demand_daily(self.observations, self.skills(), self.groups())
+        return marts.skill_demand_daily(self.observations, self.skills_with_groups())
 
     def skill_summary(self) -> DataFrame:
         return marts.skill_demand_summary(self.skill_daily())
@@ -138,12 +143,12 @@ def latest_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_role_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = Models(spark, tables_dir)
-    return marts.approx_role_demand_daily(m.t.observations, m.groups())
+    return marts.approx_role_demand_daily(m.observations, m.groups())
 
 
 def approx_skill_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = Models(spark, tables_dir)
-    return marts.approx_skill_demand_daily(m.t.observations, m.skills(), m.groups())
+    return marts.approx_skill_demand_daily(m.observations, m.skills_with_groups())
 
 
 # Reports -------------------------------------------------------------------------

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import load as loader
 from hirelens.operators import marts, quality, staging
 from hirelens.plans.queries import Models
-from hirelens.session import new_workspace
+from hirelens.session import checkpointed, new_workspace
 from hirelens.sources import archive, pages
 from hirelens.sources.tables import Tables, table_path
 
@@ -32,9 +32,17 @@ PUBLISHED_TABLES = [
 
 
 def _store(df: DataFrame, target: str, name: str) -> DataFrame:
+    """Write a table (replacing any earlier copy) and read it back.
+
+    The row count is observed during the write and kept on the returned
+    frame as ``stored_rows``, so reporting it costs no second pass.
+    """
     path = f"{target.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    seen = Observation(f"stored_{name}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    stored.stored_rows = int(seen.get["rows"])
+    return stored
 
 
 def build_models(models: Models, target: str) -> dict[str, tuple[str, DataFrame]]:
@@ -49,7 +57,9 @@ def build_models(models: Models, target: str) -> dict[str, tuple[str, DataFrame]
     stg_postings = staging.stage_postings(models.postings)
     out["stg_job_postings"] = ("view", stg_postings)
     out["stg_job_posting_observations"] = ("view", staging.stage_observations(models.observations))
-    chosen = models.chosen()
+    # One staged row per posting feeds the groups, the skills and the latest
+    # postings; checkpointing it avoids repeating that shuffle three times.
+    chosen = checkpointed(models.chosen())
     groups = _store(staging.groups_from_chosen(chosen), target, "int_job_posting_groups")
     out["int_job_posting_groups"] = ("table", groups)
     skills = staging.skills_from_chosen(chosen, t.skill_dictionary)
@@ -76,7 +86,7 @@ def publish_tables(spark: SparkSession, tables_dir: str, target: str | None = No
     """Store the six derived tables, fully replacing earlier copies; one row per stored table."""
     target = target or new_workspace(spark, "published")
     built = build_models(Models(spark, tables_dir), target)
-    rows = [(name, built[name][1].count()) for name in PUBLISHED_TABLES]
+    rows = [(name, built[name][1].stored_rows) for name in PUBLISHED_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -101,7 +111,8 @@ def transform_build(spark: SparkSession, tables_dir: str, target: str | None = N
     rows = []
     for name, (kind, frame) in built.items():
         status = "skipped" if any(_depends_on(name, check) for check in failing) else "built"
-        rows.append((name, kind, frame.count(), status))
+        count = frame.count() if kind == "view" else frame.stored_rows
+        rows.append((name, kind, count, status))
     log = spark.createDataFrame(rows, "relation string, materialization string, row_count bigint, status string")
     _store(log, target, "_build_log")
     return log.select("relation", "materialization", "row_count")

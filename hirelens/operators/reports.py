@@ -294,3 +294,19 @@ def skill_coverage(skills: DataFrame) -> DataFrame:
         F.count_distinct("source", "job_id").alias("matched_postings"),
         F.count_distinct("skill").alias("matched_skills"),
     )
+
+
+def codes_for_labels(labels: DataFrame, kind: str) -> DataFrame:
+    """Label -> code lookup for one kind, for turning a chosen label back into a filter code."""
+    return (labels.filter(F.col("kind") == F.lit(kind)).select("label", "code")
+            .dropDuplicates(["label", "code"]))
+
+
+def display_multilocation_groups(groups_report: DataFrame) -> DataFrame:
+    """The duplicate-ad groups report with company and title title-cased for display."""
+    return groups_report.select(
+        "search_country", "search_role",
+        title_case(F.col("normalized_company_name")).alias("company"),
+        title_case(F.col("normalized_job_title")).alias("job_title"),
+        "source_job_count", "location_count",
+    )

@@ -45,6 +45,10 @@ def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.quarantine_summary(Tables(spark, tables_dir).archive_lines)
+
+
 def _load_whole_archive(spark: SparkSession, tables_dir: str, purpose: str,
                         date_from=None, date_to=None):
     t = Tables(spark, tables_dir)

@@ -11,6 +11,7 @@ from hirelens.sources import archive_sql, pages_sql
 
 ORACLE_SQL: dict[str, str] = {
     "archive_read": archive_sql.ARCHIVE_READ_SQL,
+    "quarantine_summary": archive_sql.QUARANTINE_SUMMARY_SQL,
     "request_plan": pages_sql.REQUEST_PLAN_SQL,
     "extract_summary": pages_sql.EXTRACT_SUMMARY_SQL,
     "load_skill_dictionary": staging_sql.LOAD_SKILL_DICTIONARY_SQL,

@@ -219,3 +219,10 @@ def archive_readback(spark: SparkSession, root: str, runs: DataFrame) -> DataFra
     lines = explode_file_text(chosen)
     return lines.select("search_country", "search_role", "extract_date", "run_id", "line_no",
                         F.from_json("line", "id string")["id"].alias("job_id"))
+
+
+def quarantine_summary(lines: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Per archive date and reason: how many lines could not be loaded, to watch feed quality."""
+    return (quarantine_lines(lines, source)
+            .groupBy("extract_date", "reason").agg(F.count(F.lit(1)).alias("line_count"))
+            .orderBy("extract_date", "reason"))

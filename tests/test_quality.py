@@ -64,3 +64,15 @@ def test_freshness_thresholds(spark):
     empty = spark.createDataFrame([], POSTINGS_DDL)
     rows = {r["table_name"]: r for r in quality.source_freshness(empty, obs, now).collect()}
     assert rows["job_postings"]["status"] == "error" and rows["job_postings"]["max_ts"] is None
+
+
+def test_display_helpers(spark):
+    from hirelens.operators import reports
+    labels = spark.createDataFrame([("country", "de", "Germany"), ("role", "ai_engineer", "AI Engineer")],
+                                   "kind string, code string, label string")
+    assert [tuple(r) for r in reports.codes_for_labels(labels, "role").collect()] == [("AI Engineer", "ai_engineer")]
+    groups = spark.createDataFrame([("de", "data_engineer", "m ller gmbh", "b2b data engineer", 3, 2)],
+                                   "search_country string, search_role string, normalized_company_name string, "
+                                   "normalized_job_title string, source_job_count long, location_count long")
+    row = reports.display_multilocation_groups(groups).first()
+    assert (row["company"], row["job_title"]) == ("M Ller Gmbh", "B2B Data Engineer")

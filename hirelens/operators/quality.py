@@ -201,14 +201,49 @@ def source_freshness(job_postings: DataFrame, observations: DataFrame,
     )
 
 
+def _value_checks(job_postings: DataFrame, observations: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Every (check, value) pair the uniqueness and accepted-value checks look at, one pass per table.
+
+    Each table is read once and its checked values are exploded into
+    (kind, check_name, value) rows; one aggregation then counts them all.
+    """
+    def pairs(df: DataFrame, items: list[tuple[str, str, F.Column]]) -> DataFrame:
+        arr = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("check_name"),
+                                 value.cast("string").alias("value")) for kind, name, value in items])
+        return df.select(F.explode(arr).alias("p")).select("p.*")
+
+    obs_id = mkid("source", "job_id", "search_country", "search_role", "extract_date")
+    return (
+        pairs(job_postings, [
+            ("unique", "job_postings.job_id", F.col("job_id")),
+            ("unique", "job_postings.source_job_id", F.concat(F.col("source"), F.lit("|"), F.col("job_id"))),
+            ("accepted", "job_postings.search_country", F.col("search_country")),
+            ("accepted", "job_postings.search_role", F.col("search_role")),
+        ])
+        .unionByName(pairs(observations, [
+            ("unique", "observations.observation_id", obs_id),
+            ("accepted", "job_posting_observations.search_country", F.col("search_country")),
+            ("accepted", "job_posting_observations.search_role", F.col("search_role")),
+        ]))
+        .unionByName(pairs(dictionary, [
+            ("unique", "skill_dictionary.skill", F.col("skill")),
+            ("accepted", "skill_dictionary.category", F.col("category")),
+        ]))
+        .filter(F.col("value").isNotNull())
+        .groupBy("kind", "check_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+
+
 def quality_report(job_postings: DataFrame, observations: DataFrame, dictionary: DataFrame,
                    segments: DataFrame, labels: DataFrame, skills: DataFrame,
                    skill_daily: DataFrame, summary: DataFrame) -> DataFrame:
     """Every declared check in one report, with failure count and pass/fail status.
 
     Unique and accepted-value checks count failing values; the others count
-    failing rows. Checks that pass still get their row.
+    failing rows. Checks that pass still get their row. Not-null checks are
+    one aggregate per raw table and the value checks one pass per table.
     """
+    spark = job_postings.sparkSession
     not_null = check_not_null(job_postings, observations).select(
         F.concat(F.lit("not_null:"), "check_name").alias("check_name"), "failures")
 
@@ -217,22 +252,35 @@ def quality_report(job_postings: DataFrame, observations: DataFrame, dictionary:
     accepted_names = ["job_postings.search_country", "job_posting_observations.search_country",
                       "job_postings.search_role", "job_posting_observations.search_role",
                       "skill_dictionary.category"]
-
-    def counted(prefix: str, names: list[str], listing: DataFrame) -> DataFrame:
-        spark = listing.sparkSession
-        all_names = spark.createDataFrame([(n,) for n in names], "check_name string")
-        per = listing.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
-        return (all_names.join(per, "check_name", "left")
-                .select(F.concat(F.lit(prefix), "check_name").alias("check_name"),
-                        F.coalesce("failures", F.lit(0)).cast("long").alias("failures")))
-
-    unique = counted("unique:", unique_names, check_unique(job_postings, observations, dictionary))
-    accepted = counted("accepted_values:", accepted_names,
-                       check_accepted_values(job_postings, observations, dictionary, segments, labels))
+    accepted = (
+        segments.select(F.explode(F.array(
+            F.struct(F.lit("job_postings.search_country").alias("check_name"), F.col("search_country").alias("value")),
+            F.struct(F.lit("job_posting_observations.search_country").alias("check_name"),
+                     F.col("search_country").alias("value")),
+            F.struct(F.lit("job_postings.search_role").alias("check_name"), F.col("search_role").alias("value")),
+            F.struct(F.lit("job_posting_observations.search_role").alias("check_name"),
+                     F.col("search_role").alias("value")),
+        )).alias("a")).select("a.*")
+        .unionByName(labels.filter(F.col("kind") == "category").select(
+            F.lit("skill_dictionary.category").alias("check_name"), F.col("code").alias("value")))
+        .distinct()
+    )
+    values = _value_checks(job_postings, observations, dictionary)
+    failing_values = (
+        values.filter((F.col("kind") == "unique") & (F.col("occurrences") > 1))
+        .unionByName(values.filter(F.col("kind") == "accepted").join(accepted, ["check_name", "value"], "left_anti"))
+        .groupBy("kind", "check_name").agg(F.count(F.lit(1)).alias("failures"))
+    )
+    names = spark.createDataFrame([("unique", n) for n in unique_names] + [("accepted", n) for n in accepted_names],
+                                  "kind string, check_name string")
+    value_checks = (names.join(failing_values, ["kind", "check_name"], "left").select(
+        F.concat(F.when(F.col("kind") == "unique", F.lit("unique:")).otherwise(F.lit("accepted_values:")),
+                 F.col("check_name")).alias("check_name"),
+        F.coalesce("failures", F.lit(0)).cast("long").alias("failures")))
     relationships = check_relationships(job_postings, observations, skills, dictionary).select(
         F.concat(F.lit("relationships:"), "check_name").alias("check_name"), "failures")
     bounds = check_dedup_bound(skill_daily, summary).select(
         F.concat(F.lit("dedup_bound:"), "check_name").alias("check_name"), "failures")
-    every = not_null.unionByName(unique).unionByName(accepted).unionByName(relationships).unionByName(bounds)
+    every = not_null.unionByName(value_checks).unionByName(relationships).unionByName(bounds)
     return every.select("check_name", F.col("failures").cast("long").alias("failures"),
                         F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))

@@ -45,40 +45,61 @@ def _store(df: DataFrame, target: str, name: str) -> DataFrame:
     return stored
 
 
-def build_models(models: Models, target: str) -> dict[str, tuple[str, DataFrame]]:
-    """Build every model in dependency order; tables are stored and read back.
+BUILD_ORDER = [
+    ("skill_dictionary", "seed"),
+    ("stg_job_postings", "view"),
+    ("stg_job_posting_observations", "view"),
+    ("int_job_posting_groups", "table"),
+    ("int_job_posting_skills", "view"),
+    ("fct_role_demand_daily", "table"),
+    ("fct_skill_demand_daily", "table"),
+    ("mart_latest_postings", "table"),
+    ("mart_country_role_skill_demand", "table"),
+    ("mart_skill_demand_dashboard", "table"),
+]
+
+
+def build_models(models: Models, target: str, skip: set[str] | frozenset[str] = frozenset()
+                 ) -> dict[str, tuple[str, DataFrame]]:
+    """Build the models in dependency order; tables are stored and read back.
 
-    Returns relation name -> (materialization, frame). Views stay lazy.
+    Returns relation name -> (materialization, frame) for the relations built.
+    Views stay lazy. Relations in ``skip`` are not built; callers skip every
+    dependant of a skipped relation too.
     """
     t = models.t
     out: dict[str, tuple[str, DataFrame]] = {}
-    seed = _store(staging.load_skill_dictionary(t.skill_dictionary), target, "skill_dictionary")
-    out["skill_dictionary"] = ("seed", seed)
-    stg_postings = staging.stage_postings(models.postings)
-    out["stg_job_postings"] = ("view", stg_postings)
-    out["stg_job_posting_observations"] = ("view", staging.stage_observations(models.observations))
+
+    def build(name: str, kind: str, make) -> DataFrame | None:
+        if name in skip:
+            return None
+        frame = make()
+        out[name] = (kind, _store(frame, target, name) if kind in ("seed", "table") else frame)
+        return out[name][1]
+
+    build("skill_dictionary", "seed", lambda: staging.load_skill_dictionary(t.skill_dictionary))
+    build("stg_job_postings", "view", lambda: staging.stage_postings(models.postings))
+    build("stg_job_posting_observations", "view", lambda: staging.stage_observations(models.observations))
     # One staged row per posting feeds the groups, the skills and the latest
     # postings; checkpointing it avoids repeating that shuffle three times.
-    chosen = checkpointed(models.chosen())
-    groups = _store(staging.groups_from_chosen(chosen), target, "int_job_posting_groups")
-    out["int_job_posting_groups"] = ("table", groups)
-    skills = staging.skills_from_chosen(chosen, t.skill_dictionary)
-    out["int_job_posting_skills"] = ("view", skills)
-    # The skill fact below joins these skills to the stored groups.
-    role_daily = _store(marts.role_demand_daily(models.observations, groups), target, "fct_role_demand_daily")
-    out["fct_role_demand_daily"] = ("table", role_daily)
-    skill_daily = _store(marts.skill_demand_daily(models.observations, skills, groups), target,
-                         "fct_skill_demand_daily")
-    out["fct_skill_demand_daily"] = ("table", skill_daily)
-    chosen_groups = chosen.join(groups.select("source", "job_id", "posting_group_id",
-                                              "normalized_company_name", "normalized_job_title"),
-                                ["source", "job_id"])
-    latest = _store(marts.latest_postings(chosen_groups, models.observations), target, "mart_latest_postings")
-    out["mart_latest_postings"] = ("table", latest)
-    summary = _store(marts.skill_demand_summary(skill_daily), target, "mart_country_role_skill_demand")
-    out["mart_country_role_skill_demand"] = ("table", summary)
-    dashboard = _store(marts.skill_demand_dashboard(summary), target, "mart_skill_demand_dashboard")
-    out["mart_skill_demand_dashboard"] = ("table", dashboard)
+    chosen = checkpointed(models.chosen()) if "int_job_posting_groups" not in skip else None
+    groups = build("int_job_posting_groups", "table", lambda: staging.groups_from_chosen(chosen))
+    skills = build("int_job_posting_skills", "view",
+                   lambda: staging.skills_from_chosen(chosen, t.skill_dictionary))
+    build("fct_role_demand_daily", "table", lambda: marts.role_demand_daily(models.observations, groups))
+    # The skill fact joins the skills to the stored groups.
+    skill_daily = build("fct_skill_demand_daily", "table",
+                        lambda: marts.skill_demand_daily(models.observations, skills, groups))
+
+    def latest() -> DataFrame:
+        chosen_groups = chosen.join(groups.select("source", "job_id", "posting_group_id",
+                                                  "normalized_company_name", "normalized_job_title"),
+                                    ["source", "job_id"])
+        return marts.latest_postings(chosen_groups, models.observations)
+
+    build("mart_latest_postings", "table", latest)
+    summary = build("mart_country_role_skill_demand", "table", lambda: marts.skill_demand_summary(skill_daily))
+    build("mart_skill_demand_dashboard", "table", lambda: marts.skill_demand_dashboard(summary))
     return out
 
 
@@ -92,26 +113,48 @@ def publish_tables(spark: SparkSession, tables_dir: str, target: str | None = No
 
 def transform_build(spark: SparkSession, tables_dir: str, target: str | None = None,
                     postings: DataFrame | None = None, observations: DataFrame | None = None,
-                    as_of: dt.datetime | str | None = None) -> DataFrame:
+                    as_of: dt.datetime | str | None = None, skip_failed_dependants: bool = False) -> DataFrame:
     """Check freshness, build every model in dependency order, then run every declared check.
 
     Returns one row per relation with its materialization and row count. The
-    freshness result, the check report and a build log (a relation downstream
-    of a failed check is marked skipped) are stored beside the tables.
+    freshness result, the check report and a build log are stored beside the
+    tables. A relation downstream of a failing check is marked ``skipped`` in
+    the log; with ``skip_failed_dependants`` the checks run first on the
+    models computed in place and such relations are not built at all (their
+    row count is NULL).
     """
     target = target or new_workspace(spark, "build")
     models = Models(spark, tables_dir, postings, observations)
     _store(quality.source_freshness(models.postings, models.observations, as_of), target, "_source_freshness")
-    built = build_models(models, target)
-    checks = _store(quality.quality_report(
-        models.postings, models.observations, models.t.skill_dictionary, models.t.search_segments,
-        models.t.display_labels, built["int_job_posting_skills"][1],
-        built["fct_skill_demand_daily"][1], built["mart_country_role_skill_demand"][1]), target, "_checks")
-    failing = {r["check_name"] for r in checks.filter(F.col("status") == "fail").select("check_name").collect()}
+
+    def report(skills: DataFrame, daily: DataFrame) -> DataFrame:
+        return quality.quality_report(models.postings, models.observations, models.t.skill_dictionary,
+                                      models.t.search_segments, models.t.display_labels, skills, daily,
+                                      marts.skill_demand_summary(daily))
+
+    def failing_checks(checks: DataFrame) -> set[str]:
+        # At most one row per declared check reaches the driver.
+        return {r["check_name"] for r in checks.filter(F.col("status") == "fail").select("check_name").collect()}
+
+    skipped: set[str] = set()
+    if skip_failed_dependants:
+        checks = _store(report(models.skills(), checkpointed(models.skill_daily())), target, "_checks")
+        failing = failing_checks(checks)
+        skipped = {name for name, _ in BUILD_ORDER if any(_depends_on(name, c) for c in failing)}
+        built = build_models(models, target, skip=skipped)
+    else:
+        built = build_models(models, target)
+        checks = _store(report(built["int_job_posting_skills"][1], built["fct_skill_demand_daily"][1]),
+                        target, "_checks")
+        failing = failing_checks(checks)
     rows = []
-    for name, (kind, frame) in built.items():
-        status = "skipped" if any(_depends_on(name, check) for check in failing) else "built"
-        count = frame.count() if kind == "view" else frame.stored_rows
+    for name, kind in BUILD_ORDER:
+        if name in built:
+            frame = built[name][1]
+            count = frame.count() if kind == "view" else frame.stored_rows
+            status = "skipped" if any(_depends_on(name, c) for c in failing) else "built"
+        else:
+            count, status = None, "skipped"
         rows.append((name, kind, count, status))
     log = spark.createDataFrame(rows, "relation string, materialization string, row_count bigint, status string")
     _store(log, target, "_build_log")

@@ -169,11 +169,13 @@ def _literal_matches(chosen: DataFrame, entries: list) -> DataFrame:
 def _ngram_matches(chosen: DataFrame, dictionary: DataFrame, lengths: list[int]) -> DataFrame:
     """Tag plain word patterns by equi-joining distinct word n-grams of each description."""
     tokens = F.split(F.trim(ascii_fingerprint_body("description")), " ")
-    grams = F.array_distinct(F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - n + 1, F.lit(1))),
-                    lambda i, n=n: F.array_join(F.slice(tokens, i, n), " "))
-        for n in lengths
-    ])))
+
+    def grams_of(n: int) -> F.Column:
+        # A one-argument lambda: transform passes only the element (a start position).
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - n + 1, F.lit(1))),
+                           lambda i: F.array_join(F.slice(tokens, i, n), " "))
+
+    grams = F.array_distinct(F.flatten(F.array(*[grams_of(n) for n in lengths])))
     exploded = chosen.withColumn("gram", F.explode(grams))
     return exploded.join(dictionary.withColumnRenamed("pattern", "gram"), "gram").drop("gram")
 
@@ -185,7 +187,8 @@ def skills_from_chosen(chosen: DataFrame, dictionary: DataFrame, carry: list[str
     on each pair, so facts needing both skills and groups avoid a join.
     """
     patterns = load_skill_dictionary(dictionary)
-    with_text = chosen.filter(F.col("description").isNotNull())
+    # The posting's own category is not part of the output; the entry's replaces it.
+    with_text = chosen.filter(F.col("description").isNotNull()).drop("category")
     # One small job: at most LITERAL_MATCH_MAX_PATTERNS + 1 entries reach the driver.
     entries = patterns.limit(LITERAL_MATCH_MAX_PATTERNS + 1).collect()
     if len(entries) <= LITERAL_MATCH_MAX_PATTERNS:
@@ -203,9 +206,10 @@ def skills_from_chosen(chosen: DataFrame, dictionary: DataFrame, carry: list[str
             if other_entries:
                 parts.append(_literal_matches(with_text, other_entries))
         else:
+            # Thousands of irregular patterns: a LIKE join on the padded text.
             text = _padded_text("description")
-            parts.append(with_text.join(
-                other, text.like(F.concat(F.lit("% "), F.col("pattern"), F.lit(" %")))).drop("pattern"))
+            pattern = F.concat(F.lit("% "), F.col("pattern"), F.lit(" %"))
+            parts.append(with_text.join(other, F.like(text, pattern)).drop("pattern"))
         matched = parts[0]
         for p in parts[1:]:
             matched = matched.unionByName(p)

@@ -114,3 +114,22 @@ def test_backfill_equals_one_batch(spark, segments):
         stepwise.observations().select(keys).collect())
     again = loader.ordered_backfill(spark, lines, segments, stepwise).collect()
     assert len(again) == 2 and stepwise.postings().count() == 4
+
+
+def test_daily_run_stops_at_first_bad_file(spark):
+    segs = spark.createDataFrame([("de", "data_engineer", "data engineer", 1, 2, 50),
+                                  ("de", "ai_engineer", "ai engineer", 2, 2, 50),
+                                  ("gb", "data_engineer", "data engineer", 3, 2, 50)], SEGMENTS_DDL)
+    lines = _lines(spark, [
+        ("gb", "data_engineer", "2026-06-01", "a.jsonl", [json.dumps({"id": "3"})]),
+        ("de", "data_engineer", "2026-06-01", "a.jsonl", [json.dumps({"id": "1"}), "   "]),
+        ("de", "ai_engineer", "2026-06-01", "a.jsonl", [json.dumps({"id": "2"}), json.dumps({"title": "no id"})]),
+        ("de", "data_engineer", "2026-06-02", "a.jsonl", [json.dumps({"id": "4"})]),
+    ])
+    catalog = loader.Catalog(spark, new_workspace(spark, "test-run"))
+    rows = loader.load_run(spark, lines, segs, catalog, "2026-06-01", echo=False).collect()
+    got = [(r["search_country"], r["search_role"], r["status"], r["lines_read"], r["rejected"],
+            r["postings_inserted"], r["observations_inserted"]) for r in rows]
+    assert got == [("de", "data_engineer", "loaded", 1, 0, 1, 1),
+                   ("de", "ai_engineer", "failed", 2, 1, 0, 0)]
+    assert sorted(r["job_id"] for r in catalog.postings().collect()) == ["1"]

@@ -10,6 +10,7 @@ the first rows are shown; with it the full result is written as Parquet.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from hirelens.plans import building, extracting, loading, queries
@@ -21,7 +22,9 @@ MODULES = (queries, loading, extracting, building)
 def find_job(name: str):
     for module in MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_") and getattr(job, "__module__", "") == module.__name__:
+        if (inspect.isfunction(job) and not name.startswith("_")
+                and job.__module__ == module.__name__
+                and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]):
             return job
     return None
 

@@ -1,17 +1,19 @@
 """Distinct pieces of text, so that a tokenizer sees each of them once.
 
-Tokenizers split text before they merge. A single space between two visible
-characters always starts a new part, so text can be cut there: encoding the
-pieces one by one gives the ids of the whole. Most pieces occur many times, and
-encoding only the distinct ones of each block saves most of the work.
+Byte-level tokenizers split text before they merge. A space before a visible
+character always starts a new part, and so does punctuation after a letter.
+Text can be cut there: encoding the pieces one by one gives the ids of the
+whole. Most pieces occur many times, and encoding only the distinct ones saves
+most of the work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from hirelens.llm.textarrays import BYTE_VALUES, TextBlock, span_hashes
 
@@ -22,38 +24,94 @@ _VISIBLE[0x21:0x7F] = True
 _VISIBLE[0xC3:0xF5] = True
 _VISIBLE[[0xE1, 0xE2, 0xE3]] = False
 
+_PUNCTUATION = np.zeros(256, bool)
+_PUNCTUATION[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+
 #: Encoded pieces that a Python worker keeps for its next blocks.
-CACHE_PIECES = 200_000
+CACHE_PIECES = 400_000
+#: Text whose pieces are encoded together.
+HELD_BYTES = 24 << 20
 
-Encoder = Callable[[list[bytes]], list[list[int]]]
+#: Maps distinct pieces to their ids, each as little-endian 32-bit numbers.
+Encoder = Callable[[list[bytes]], list[bytes]]
 
 
-def encode_block(block: TextBlock, encode: Encoder, cache: dict[bytes, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all documents end to end, and where each document starts.
+@dataclass
+class _Cut:
+    """A block cut into pieces: where each begins and ends, and its fingerprint."""
 
-    ``encode`` maps distinct pieces to their ids; ``cache`` keeps what earlier
-    blocks had encoded.
-    """
+    block: TextBlock
+    starts: np.ndarray
+    ends: np.ndarray
+    prints: np.ndarray
+
+
+def _cut(block: TextBlock) -> _Cut:
     data, n = block.data, len(block.data)
     cut = np.zeros(n + 1, bool)
     cut[:max(0, n - 1)] = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+    cut[1:n] |= _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
     cut[block.bounds] = True
     starts = np.flatnonzero(cut[:n])
     ends = np.r_[starts[1:], n][:len(starts)]
-    _, first, which = np.unique(span_hashes(BYTE_VALUES[data], starts, ends), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    distinct = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-    new = [piece for piece in distinct if piece not in cache]
-    if len(cache) + len(new) > CACHE_PIECES:
-        cache.clear()
-        new = distinct
-    cache.update(zip(new, encode(new), strict=True))
-    known = [cache[piece] for piece in distinct]
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    table = np.fromiter(chain.from_iterable(known), np.uint32, int(sizes.sum()))
+    return _Cut(block, starts, ends, span_hashes(BYTE_VALUES[data], starts, ends))
+
+
+def _distinct(cuts: list[_Cut]) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct pieces of some blocks, and which of them stands where in each."""
+    which, found = pd.factorize(np.concatenate([cut.prints for cut in cuts]))
+    first = np.empty(len(found), np.int64)
+    first[which[::-1]] = np.arange(len(which) - 1, -1, -1)
+    pieces, before, places = [], 0, []
+    for cut in cuts:  # pieces are numbered in the order in which they appear
+        end = before + len(cut.starts)
+        here = first[len(pieces):np.searchsorted(first, end)] - before
+        raw = cut.block.data.tobytes()
+        pieces += [raw[a:b] for a, b in zip(cut.starts[here].tolist(), cut.ends[here].tolist(), strict=True)]
+        places.append(which[before:end])
+        before = end
+    return pieces, places
+
+
+def take_spans(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concatenate chosen entries of a table of variable-length entries.
+
+    ``flat`` holds the entries end to end. Also returns where each chosen entry
+    starts, and the total length.
+    """
     offsets = np.cumsum(sizes) - sizes
     lengths = sizes[which]
-    done = np.cumsum(lengths)
-    ids = table[np.repeat(offsets[which] - (done - lengths), lengths) + np.arange(int(lengths.sum()))]
-    before = np.r_[0, done]
-    return ids, before[np.searchsorted(starts, block.bounds)]
+    before = np.zeros(len(which) + 1, np.int64)
+    np.cumsum(lengths, out=before[1:])
+    return flat[np.repeat(offsets[which] - before[:-1], lengths) + np.arange(before[-1])], before
+
+
+def encode_blocks(blocks: Iterable[TextBlock], encode: Encoder) -> Iterator[tuple[TextBlock, np.ndarray, np.ndarray]]:
+    """Each block with its token ids end to end, and where each document's start."""
+    cache: dict[bytes, bytes] = {}
+
+    def flush() -> Iterator[tuple[TextBlock, np.ndarray, np.ndarray]]:
+        pieces, places = _distinct(held)
+        known = list(map(cache.get, pieces))
+        new = [i for i, ids in enumerate(known) if ids is None]
+        if len(cache) + len(new) > CACHE_PIECES:
+            cache.clear()
+        for i, ids in zip(new, encode([pieces[i] for i in new]), strict=True):
+            known[i] = cache[pieces[i]] = ids
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        table = np.frombuffer(b"".join(known), "<u4")
+        for cut, which in zip(held, places, strict=True):
+            ids, before = take_spans(table, sizes, which)
+            yield cut.block, ids, before[np.searchsorted(cut.starts, cut.block.bounds)]
+
+    held, size = [], 0
+    for block in blocks:
+        held.append(_cut(block))
+        size += len(block.data)
+        if size >= HELD_BYTES:
+            yield from flush()
+            held, size = [], 0
+    if held:
+        yield from flush()

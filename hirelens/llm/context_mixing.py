@@ -257,7 +257,7 @@ def _tokens(blocks: list[TextBlock]) -> _Tokens:
     return _Tokens(words, manner[first], prints[first], places, docs, ends_after)
 
 
-def _held(batches: Iterable[pa.RecordBatch], size: int = 24 << 20) -> Iterator[list[TextBlock]]:
+def _held(batches: Iterable[pa.RecordBatch], size: int = 8 << 20) -> Iterator[list[TextBlock]]:
     held, n = [], 0
     for block in text_blocks(batches):
         held.append(block)

@@ -30,9 +30,9 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
 #: Encoded pieces that a Python worker keeps for its next blocks.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 150_000
 #: Text whose pieces are encoded together.
-HELD_BYTES = 24 << 20
+HELD_BYTES = 8 << 20
 
 #: Maps distinct pieces to their ids, each as little-endian 32-bit numbers.
 Encoder = Callable[[list[bytes]], list[bytes]]

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hirelens.llm.exchange import PACKED_DDL, bucket_count, deal, first_of_run, gathered, pack, whole_buckets
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import limit_batches, stored
 from hirelens.llm.textarrays import BYTE_VALUES, FOLDED_BYTES, TextBlock, mix, span_hashes, text_blocks
 from hirelens.sources.tables import table_path
 
@@ -358,6 +358,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     unknown. An empty table gives an empty one.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     docs = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.xxhash64("doc_id", "text").alias(_DOC_KEY))
     counts = stored(docs.where("not held_out").select("text").mapInArrow(_count_words, "word binary, manner long, n long")
                     .groupBy("word", "manner").agg(F.sum("n").alias("n")), "manner-counts")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import BinaryType, BooleanType
 
 from hirelens.llm.repeat_filter import CELL_DDL, cell_batches, filter_bits, hit_again, repeated_cells
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import limit_batches, stored
 from hirelens.llm.textarrays import FOLDED_BYTES, mix, text_blocks
 from hirelens.sources.tables import table_path
 
@@ -70,6 +70,7 @@ def mark_exact_copies(documents: DataFrame) -> DataFrame:
     Where rows repeat both text and id, one of them stays. A null id is smaller
     than any other. An empty table gives an empty one.
     """
+    limit_batches(documents.sparkSession)
     documents = documents.drop(*RESULT_COLUMNS)
     hashed = documents.withColumn("__digest", folded_digest("text"))
     may_repeat = _repeated_hashes(hashed.select("__digest"), documents.count())

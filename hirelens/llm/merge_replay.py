@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.llm.pieces import encode_blocks, take_spans
+from hirelens.llm.storage import limit_batches
 from hirelens.llm.textarrays import text_blocks
 from hirelens.sources.tables import table_path
 
@@ -199,6 +200,7 @@ def encode_documents(documents: DataFrame, rank_file: str, with_ids: bool = True
     Null and empty texts have no tokens. Every row is encoded by itself, so
     repeated rows, null ids and further columns change nothing.
     """
+    limit_batches(documents.sparkSession)
     with open(rank_file, "rb") as file:
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
     id_type = documents.schema["doc_id"].dataType.simpleString()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirelens.llm.components import connected_components
 from hirelens.llm.repeat_filter import CELL_DDL, cell_batches, filter_bits, hit_again, repeated_cells
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import limit_batches, stored
 from hirelens.llm.textarrays import FOLDED_VALUES, TextBlock, mix, span_hashes, text_blocks
 from hirelens.sources.tables import table_path
 
@@ -221,6 +221,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     repeat an id each get a result. A null id counts only where a group has no
     other. An empty table gives an empty one.
     """
+    limit_batches(documents.sparkSession)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     signed = stored(documents.select("doc_id", "text").mapInArrow(_sign, f"doc_id {id_type}, n_shingles long, node long, signature binary"), "signatures")
     nodes = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("smallest"), F.first("signature").alias("signature")), "nodes")

@@ -25,7 +25,7 @@ from tiktoken import Encoding
 
 from hirelens.llm.merge_replay import SPLIT_PATTERN
 from hirelens.llm.pieces import encode_blocks
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import limit_batches, stored
 from hirelens.llm.textarrays import text_blocks
 from hirelens.sources.tables import table_path
 
@@ -131,6 +131,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_tokens: i
     ids are packed like any other row. An empty table gives an empty one.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     vocabulary = spark.sparkContext.broadcast(byte_vocabulary(tokenizer_file))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     ddl = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, nth long, task int" + ", token_ids binary" * with_ids

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import limit_batches, stored
 from hirelens.llm.textarrays import BYTE_VALUES, IS_SPACE, mix, per_document, span_hashes, text_blocks
 from hirelens.sources.tables import table_path
 
@@ -101,6 +101,7 @@ def apply_quality_rules(documents: DataFrame) -> DataFrame:
     source form groups of their own. Repeated rows are judged alike. An empty
     table gives an empty one.
     """
+    limit_batches(documents.sparkSession)
     counts = stored(documents.select("doc_id", "lang", "source", "text").mapInArrow(
         _measure, ", ".join([*(f"{c} {documents.schema[c].dataType.simpleString()}" for c in ("doc_id", "lang", "source")),
                              *(f"{c} long" for c in _COUNTS)])), "quality-counts")

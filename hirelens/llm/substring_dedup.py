@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirelens.llm.exchange import (PACKED_DDL, bucket_count, deal, first_of_run, gathered, pack, whole_buckets)
 from hirelens.llm.repeat_filter import CELL_DDL, cell_batches, filter_bits, hit_again, repeated_cells
+from hirelens.llm.storage import limit_batches
 from hirelens.llm.textarrays import BYTE_VALUES, TextBlock, mix, span_hashes, text_blocks
 from hirelens.sources.tables import table_path
 
@@ -214,6 +215,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     repeats of a row keep the same words. An empty table gives an empty one.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     docs = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(2**63))).cast("long").alias(_DOC_KEY),
                             F.xxhash64("text").bitwiseAND(0xFFFFFFFF).alias(_TEXT_KEY))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import limit_batches, stored
 from hirelens.llm.textarrays import FOLDED_VALUES, TextBlock, span_hashes, text_blocks
 from hirelens.sources.tables import table_path
 
@@ -93,7 +93,7 @@ def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, block_bytes=8 << 20):
+    for block in text_blocks(batches):
         history, word, doc = _grams(block)
         toxic = block.ids("toxic")[doc] == 1
         counts = pd.DataFrame({"history": history, "word": word, "toxic": toxic.astype(np.int64), "ordinary": (~toxic).astype(np.int64)})
@@ -138,6 +138,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Broadcast:
     both classes every score is the share of toxic labels.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     usable = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {row["toxic"]: row["n"] for row in usable.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(sizes.values())

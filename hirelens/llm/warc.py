@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import limit_batches, stored
 from hirelens.session import new_workspace
 from hirelens.sources.tables import table_path
 
@@ -130,6 +130,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
     the largest id is stored, and the others refer to it. Rows that repeat that
     id are all stored; where all ids are null there is nothing to refer to.
     """
+    limit_batches(pages.sparkSession)
     store, root = FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     hashed = pages.select("page_id", "url", "html", payload_sha1("html").alias("digest"))

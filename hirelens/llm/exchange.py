@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 PACKED_DDL = "bucket int, records binary"
 PACKED_SCHEMA = pa.schema([("bucket", pa.int32()), ("records", pa.binary())])
@@ -20,9 +20,12 @@ HELD_RECORDS = 1_500_000
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets follow the session's number of shuffle partitions, with about 16 for each."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(256, 1 << (16 * partitions - 1).bit_length())
+    """Two buckets for each of the session's shuffle partitions."""
+    return 2 * _partitions(spark)
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def deal(parts: Iterable[np.ndarray], buckets: int,
@@ -58,8 +61,9 @@ def pack(parts: list[np.ndarray], buckets: int,
 
 
 def gathered(packed: DataFrame) -> DataFrame:
-    """All rows of a bucket in one task, one bucket after the other."""
-    return packed.repartition("bucket").sortWithinPartitions("bucket")
+    """All rows of a bucket in one task, one bucket after the other, and as many buckets in each task."""
+    partitions = _partitions(packed.sparkSession)
+    return packed.repartitionById(partitions, F.col("bucket") % partitions).sortWithinPartitions("bucket")
 
 
 def whole_buckets(batches: Iterable[pa.RecordBatch], dtype: np.dtype, enough: int = 200_000) -> Iterator[np.ndarray]:

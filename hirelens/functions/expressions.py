@@ -99,17 +99,23 @@ def title_case(c: str | Column) -> Column:
     return F.when(col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
 
 
+_CLOSING_MARK = "end of the archived line"
+
+
 def is_one_json_object(line: str | Column) -> Column:
     """True when the text is exactly one JSON object (surrounding white space allowed).
 
-    Wrapping the text in brackets and asking for the array length parses it
-    once and rejects invalid JSON, trailing garbage or a second value; the
-    single value is an object when the text starts with '{'.
+    The text is put into an array before a closing mark. It is one value if the
+    mark is the array's second and last element: trailing text ends the array
+    early or adds elements. Spark's readers take single quotes unless told not
+    to. Repeated keys are valid.
     """
     text = col(line)
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_CLOSING_MARK}"]'))
+    one_value = (F.json_array_length(wrapped) == 2) & (F.get_json_object(wrapped, "$[1]") == _CLOSING_MARK)
+    broken = F.from_json(text, "broken string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"})["broken"]
     starts_object = text.rlike("^\\s*\\{")
-    return F.coalesce(one_value & starts_object, F.lit(False))
+    return F.coalesce(starts_object & one_value & broken.isNull(), F.lit(False))
 
 
 def is_blank(line: str | Column) -> Column:

@@ -9,7 +9,7 @@ group id, then per fact row) so both combine map-side; only the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.expressions import mkid, ratio_half_up
@@ -203,26 +203,26 @@ def latest_postings(chosen_with_groups: DataFrame, observations: DataFrame) -> D
     )
 
 
-def approx_role_demand_daily(observations: DataFrame, groups: DataFrame, rsd: float = 0.025) -> DataFrame:
-    """Role demand per day with HyperLogLog++ distinct estimates (no de-duplication pass).
+def _estimate(column: str) -> Column:
+    """Distinct values by a sketch of 2^12 registers, exact for groups of a few values."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, 12)), F.lit(0)).cast("double")
 
-    ``rsd`` 0.025 keeps each sketch at 2^11 registers (a few KB per group in
-    the shuffle) while the standard error stays far inside the 10% allowed.
-    """
+
+def approx_role_demand_daily(observations: DataFrame, groups: DataFrame) -> DataFrame:
+    """Role demand per day with HyperLogLog distinct estimates (no de-duplication pass)."""
     keyed = observations.select(*SIGHTING_KEY).dropna(subset=SIGHTING_KEY)
     joined = keyed.join(groups.select(*POSTING_KEY, "posting_group_id"), POSTING_KEY, "left")
     return joined.groupBy(*DAY_KEY).agg(
-        F.approx_count_distinct("job_id", rsd).cast("double").alias("est_observed_postings"),
-        F.approx_count_distinct("posting_group_id", rsd).cast("double").alias("est_deduped_groups"),
+        _estimate("job_id").alias("est_observed_postings"),
+        _estimate("posting_group_id").alias("est_deduped_groups"),
     )
 
 
-def approx_skill_demand_daily(observations: DataFrame, skills: DataFrame, groups: DataFrame | None = None,
-                              rsd: float = 0.025) -> DataFrame:
-    """Skill demand per day with HyperLogLog++ distinct estimates."""
+def approx_skill_demand_daily(observations: DataFrame, skills: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Skill demand per day with HyperLogLog distinct estimates."""
     keyed = observations.select(*SIGHTING_KEY).dropna(subset=SIGHTING_KEY)
     joined = keyed.join(_skills_with_groups(skills, groups), POSTING_KEY)
     return joined.groupBy(*DAY_KEY, "skill", "category").agg(
-        F.approx_count_distinct("job_id", rsd).cast("double").alias("est_posting_count"),
-        F.approx_count_distinct("posting_group_id", rsd).cast("double").alias("est_deduped_groups"),
+        _estimate("job_id").alias("est_posting_count"),
+        _estimate("posting_group_id").alias("est_deduped_groups"),
     )

@@ -212,5 +212,8 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, run_id: int | None = N
                              observation_paths=[table_path(tables_dir, "job_posting_observations")])
     # Strict daily load: files in run order, stopping at the first bad file.
     for (day,) in lines.select("extract_date").distinct().orderBy("extract_date").collect():
-        loader.load_run(spark, lines, t.search_segments, catalog, day, echo=False).collect()
+        failed = [row["file_name"] for row in loader.load_run(spark, lines, t.search_segments, catalog, day, echo=False).collect()
+                  if row["status"] == "failed"]
+        if failed:
+            raise RuntimeError(f"the load of {day} stopped at {failed[0]}; the models were not rebuilt")
     return transform_build(spark, tables_dir, f"{store}/models", catalog.postings(), catalog.observations())

@@ -80,6 +80,11 @@ def _salary(text_col: F.Column) -> F.Column:
     return F.when(F.abs(value) < F.lit(SALARY_LIMIT), value.cast("decimal(12,2)"))
 
 
+#: An ISO 8601 date, alone or with a time and an offset. Spark's cast takes shorter forms too,
+#: and reads a time without a date as today's.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
+
 def map_parsed(parsed: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Flatten parsed lines to the catalog's typed columns, keeping every non-blank line.
 
@@ -91,7 +96,7 @@ def map_parsed(parsed: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     ``reject_reason``. Mapped columns are NULL on malformed lines.
     """
     p = F.col("p")
-    created_at = p["created"].try_cast("timestamp")
+    created_at = F.when(p["created"].rlike(ISO_INSTANT), p["created"].try_cast("timestamp"))
     salary_min = _salary(p["salary_min"])
     salary_max = _salary(p["salary_max"])
     inverted = salary_min.isNotNull() & salary_max.isNotNull() & (salary_min > salary_max)

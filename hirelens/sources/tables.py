@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Fixed configuration tables: a few dozen rows each, never growing with the data.
-SMALL_TABLE_MAX_ROWS = 100_000
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -22,16 +19,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def small(df: DataFrame, max_rows: int = SMALL_TABLE_MAX_ROWS) -> DataFrame:
-    """Broadcast-hint a lookup table after checking that it is small.
-
-    The row count is one cheap aggregate over the table. Above the bound the
-    frame is returned unhinted and Spark plans a shuffle join instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a frame read in fewer partitions than the cluster has cores.
 

@@ -133,3 +133,14 @@ def test_daily_run_stops_at_first_bad_file(spark):
     assert got == [("de", "data_engineer", "loaded", 1, 0, 1, 1),
                    ("de", "ai_engineer", "failed", 2, 1, 0, 0)]
     assert sorted(r["job_id"] for r in catalog.postings().collect()) == ["1"]
+
+
+def test_strict_json_and_iso_instants(spark):
+    # Deliberately broken payloads, made up for the test.
+    lines = {'{"id":"1","id":"2"}': (False, None), '{"id":"1"}] junk': (True, None), "{'id':'1'}": (True, None), '{"id":"1"} {"id":"2"}': (True, None),
+             '{"id":"1"},0] {}': (True, None), '{"id":"1","created":"12:30"}': (False, "bad_created"), '{"id":"1","created":"2026"}': (False, "bad_created"),
+             '{"id":"1","created":"2026-7-1 1:2:3"}': (False, "bad_created"), ' {"id":"1","created":"2026-07-01T10:00:00+02:00"} ': (False, None)}
+    rows = [("de", "r", dt.date(2026, 7, 1), "f", i, line, dt.datetime(2026, 7, 1)) for i, line in enumerate(lines, 1)]
+    frame = spark.createDataFrame(rows, "search_country string, search_role string, extract_date date, file_name string, line_no int, line string, archived_at timestamp")
+    found = {r["line"]: (r["malformed"], r["reject_reason"]) for r in archive.map_parsed(archive.parse_lines(frame)).collect()}
+    assert found == lines

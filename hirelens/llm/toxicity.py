@@ -155,10 +155,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Broadcast:
     words = grams.groupBy("word").agg(F.count(F.lit(1)).alias("contexts"), *(F.sum(c).alias(c) for c in classes))
     totals = words.agg(F.sum("contexts").alias("contexts"), *(F.sum(c).alias(c) for c in classes),
                        *(F.sum(F.least(F.col(c), F.lit(WORD_DISCOUNT))).alias(f"{c}_spared") for c in classes)).first()
-    # Words that no toxic text has can't speak for the toxic model clearly, and need no entry.
-    frequent = words.where("toxic > 0").toPandas().sort_values("word")
+    # Other words have the shared distribution alone in the toxic model. They never speak for it clearly, and need no entry.
+    frequent = words.where(F.col("toxic") > WORD_DISCOUNT).toPandas().sort_values("word")
     followers = grams.groupBy("history").agg(*(F.sum(c).alias(c) for c in classes), *(F.sum(beyond[c]).alias(f"{c}_beyond") for c in classes))
-    followers = followers.where("toxic > 0").toPandas().set_index("history").reindex(frequent["word"]).fillna(0)
+    followers = followers.where(F.col("toxic") > WORD_DISCOUNT).toPandas().set_index("history").reindex(frequent["word"]).fillna(0)
     pairs = grams.where(F.col("toxic") > PAIR_DISCOUNT).select("history", "word", *(beyond[c].alias(c) for c in classes)).toPandas()
     pairs["key"] = _pair_key(pairs["history"].to_numpy(np.int64), pairs["word"].to_numpy(np.int64))
     pairs = pairs.sort_values("key")

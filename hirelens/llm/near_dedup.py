@@ -7,6 +7,11 @@ Where many documents crowd together, neighbours share long prefixes; elsewhere
 a short one is enough. Candidates are confirmed on their full shingle sets, and
 confirmed links are joined into components.
 
+A region is all nodes that share a tree's shortest prefix. One with more nodes
+than a document has neighbours may hold links between documents that stand
+further apart. If such a region isn't one component by then, its components are
+compared with each other in full, block by block.
+
 Documents with equal shingle sets count as one node from the start.
 """
 
@@ -35,6 +40,8 @@ TREE_DEPTH = 6
 #: Neighbours share at least so many MinHash values from the first on.
 MIN_DEPTH = 3
 NEIGHBOURS = 12
+#: Nodes on each side of a comparison of two blocks.
+BLOCK_NODES = 2048
 #: Pairs whose signatures agree in fewer places than this are no candidates. A
 #: pair at the limit of 0.75 falls below it about once in 200,000 times.
 MIN_AGREEMENT = 0.55
@@ -149,6 +156,44 @@ def forest_candidates(nodes: DataFrame) -> DataFrame:
     return found.where("b is not null").unionByName(across).select("a", "b").distinct()
 
 
+def _compare_blocks(rows: pa.Table) -> pa.Table:
+    """Pairs of an asking node and another that belong to different components and whose signatures agree."""
+    node, root, asks = (rows.column(c).to_numpy() for c in ("node", "root", "asks"))
+    signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), "<u4").reshape(-1, _HASHES)
+    others = np.flatnonzero(~asks)
+    compared, a, b = signature[others], [], []
+    for i in np.flatnonzero(asks).tolist():
+        agree = np.count_nonzero(compared == signature[i], axis=1) >= MIN_AGREEMENT * _HASHES
+        near = node[others[agree & (root[others] != root[i])]]
+        a.append(np.minimum(near, node[i]))
+        b.append(np.maximum(near, node[i]))
+    return pa.table({"a": np.concatenate([np.zeros(0, np.int64), *a]), "b": np.concatenate([np.zeros(0, np.int64), *b])})
+
+
+def crowded_candidates(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs from different components in regions with more nodes than a node has neighbours.
+
+    A region's largest component needs no comparison with itself: only the
+    nodes outside it ask, and all nodes of the region answer. Both are dealt
+    into blocks, so no task holds a whole region.
+    """
+    prefixes = [F.concat(F.lit(bytes([tree])), F.substring("signature", 1 + 4 * TREE_DEPTH * tree, 4 * MIN_DEPTH)) for tree in range(TREES)]
+    members = stored(nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "signature"), "members")
+    placed = members.select("node", "root", F.explode(F.array(*prefixes)).alias("region"))
+    sizes = placed.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"))
+    crowded = sizes.groupBy("region").agg(F.sum("n").alias("n"), F.max("n").alias("n_largest"), F.max_by("root", F.struct("n", "root")).alias("largest"))
+    crowded = stored(crowded.where((F.col("n") > NEIGHBOURS + 1) & (F.col("n") > F.col("n_largest"))).select(
+        "region", "largest", F.ceil(F.col("n") / BLOCK_NODES).alias("blocks"), F.ceil((F.col("n") - F.col("n_largest")) / BLOCK_NODES).alias("asking_blocks")), "crowded")
+
+    within = placed.join(crowded, "region")
+    answering = within.select("node", "region", F.lit(False).alias("asks"), F.pmod(F.xxhash64("node"), "blocks").alias("block"),
+                              F.explode(F.sequence(F.lit(0).cast("long"), F.col("asking_blocks") - 1)).alias("asking_block"))
+    asking = within.where("root != largest").select("node", "region", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+                                                    F.pmod(F.xxhash64("node"), "asking_blocks").alias("asking_block"))
+    blocks = answering.unionByName(asking).join(members, "node").groupBy("region", "block", "asking_block")
+    return blocks.applyInArrow(_compare_blocks, "a long, b long").distinct()
+
+
 def _cells(nodes: np.ndarray, bits: int) -> np.ndarray:
     return mix(nodes.view(np.uint64)) >> np.uint64(64 - bits)
 
@@ -183,12 +228,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_confirm, "a long, b long"), "confirmed")
 
 
-def _links(documents: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Confirmed links that hold each component together.
-
-    Every node is first compared with its smallest candidate. That joins most
-    near copies, and only pairs between what is still apart are left to compare.
-    """
+def _shingle_sets(documents: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The full shingle sets of all nodes that have candidates."""
     ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     bits = filter_bits(2 * candidates.count())
 
@@ -197,8 +238,17 @@ def _links(documents: DataFrame, candidates: DataFrame) -> DataFrame:
             yield from cell_batches(np.repeat(_cells(batch.column(0).to_numpy(), bits), 2))
 
     wanted = repeated_cells(ends.mapInArrow(enter, CELL_DDL), bits)
-    sets = stored(documents.select("text").mapInArrow(partial(_wanted_sets, wanted=wanted, bits=bits), "node long, shingles binary")
+    return stored(documents.select("text").mapInArrow(partial(_wanted_sets, wanted=wanted, bits=bits), "node long, shingles binary")
                   .dropDuplicates(["node"]), "shingle-sets")
+
+
+def _links(documents: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Confirmed links that hold each component together.
+
+    Every node is first compared with its smallest candidate. That joins most
+    near copies, and only pairs between what is still apart are left to compare.
+    """
+    sets = _shingle_sets(documents, candidates)
     nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _confirmed(nearest, sets)
     roots = stored(connected_components(links), "components")
@@ -226,7 +276,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     signed = stored(documents.select("doc_id", "text").mapInArrow(_sign, f"doc_id {id_type}, n_shingles long, node long, signature binary"), "signatures")
     nodes = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("smallest"), F.first("signature").alias("signature")), "nodes")
     candidates = stored(forest_candidates(nodes), "candidates")
-    roots = stored(connected_components(_links(documents, candidates)), "components")
+    links = _links(documents, candidates)
+    roots = stored(connected_components(links), "components")
+    further = stored(crowded_candidates(nodes, roots).join(candidates, ["a", "b"], "left_anti"), "further-candidates")
+    if not further.isEmpty():
+        links = links.unionByName(_links(documents, further))
+        roots = stored(connected_components(links), "components")
 
     rooted = nodes.select("node", "smallest").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))

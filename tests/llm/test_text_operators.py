@@ -6,6 +6,7 @@ from base64 import b32encode
 from collections import Counter
 from hashlib import sha1, sha256
 from math import log10
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,28 @@ def test_near_duplicates(documents):
     assert found[5, 0] == (5, True) and found[7, 0] == (7, True) and found[None, 1] == (None, True)
 
 
+def test_near_duplicates_in_a_crowd(spark):
+    """Many variants of one text, some linked to few others, against all pairs."""
+    chance = Random(5)
+    texts = []
+    for i in range(400):
+        variant = [f"crowd{j}" for j in range(300)]
+        for place in chance.sample(range(300), chance.choice([2, 6, 10, 12, 14, 16])):
+            variant[place] = f"changed{chance.randrange(10**6)}"
+        texts.append((i, " ".join(variant)))
+    sets = [{tuple(words(text)[j:j + 5]) for j in range(296)} for _, text in texts]
+    root = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            both = len(sets[a] & sets[b])
+            if root[a] != root[b] and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < 400
+    found = near_dedup.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root))
+
+
 def test_components_of_a_long_chain(spark):
     from hirelens.llm.components import connected_components
 

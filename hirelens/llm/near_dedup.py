@@ -42,6 +42,7 @@ MIN_DEPTH = 3
 NEIGHBOURS = 12
 #: Nodes on each side of a comparison of two blocks.
 BLOCK_NODES = 2048
+BLOCK_SHINGLES = 2_000_000
 #: Pairs whose signatures agree in fewer places than this are no candidates. A
 #: pair at the limit of 0.75 falls below it about once in 200,000 times.
 MIN_AGREEMENT = 0.55
@@ -156,42 +157,41 @@ def forest_candidates(nodes: DataFrame) -> DataFrame:
     return found.where("b is not null").unionByName(across).select("a", "b").distinct()
 
 
-def _compare_blocks(rows: pa.Table) -> pa.Table:
-    """Pairs of an asking node and another that belong to different components and whose signatures agree."""
-    node, root, asks = (rows.column(c).to_numpy() for c in ("node", "root", "asks"))
+def _pairs_apart(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """For each asking row, those of other components whose signatures agree with it.
+
+    A pair counts only in the first tree where it shares a region.
+    """
+    root, asks = rows.column("root").to_numpy(), rows.column("asks").to_numpy()
     signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), "<u4").reshape(-1, _HASHES)
-    others = np.flatnonzero(~asks)
-    compared, a, b = signature[others], [], []
+    tree, others = rows.column("region")[0].as_py()[0], np.flatnonzero(~asks)
+    compared = signature[others]
     for i in np.flatnonzero(asks).tolist():
         agree = np.count_nonzero(compared == signature[i], axis=1) >= MIN_AGREEMENT * _HASHES
-        near = node[others[agree & (root[others] != root[i])]]
-        a.append(np.minimum(near, node[i]))
-        b.append(np.maximum(near, node[i]))
-    return pa.table({"a": np.concatenate([np.zeros(0, np.int64), *a]), "b": np.concatenate([np.zeros(0, np.int64), *b])})
+        near = others[agree & (root[others] != root[i])]
+        shared = (signature[near] == signature[i]).reshape(-1, TREES, TREE_DEPTH)[:, :, :MIN_DEPTH].all(axis=2)
+        yield i, near[shared.argmax(axis=1) == tree]
 
 
-def crowded_candidates(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs from different components in regions with more nodes than a node has neighbours.
+def _rows_in_pairs(rows: pa.Table) -> pa.Table:
+    used = np.zeros(rows.num_rows, bool)
+    for i, near in _pairs_apart(rows):
+        used[near] = True
+        used[i] |= len(near) > 0
+    return rows.filter(pa.array(used))
 
-    A region's largest component needs no comparison with itself: only the
-    nodes outside it ask, and all nodes of the region answer. Both are dealt
-    into blocks, so no task holds a whole region.
-    """
-    prefixes = [F.concat(F.lit(bytes([tree])), F.substring("signature", 1 + 4 * TREE_DEPTH * tree, 4 * MIN_DEPTH)) for tree in range(TREES)]
-    members = stored(nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "signature"), "members")
-    placed = members.select("node", "root", F.explode(F.array(*prefixes)).alias("region"))
-    sizes = placed.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"))
-    crowded = sizes.groupBy("region").agg(F.sum("n").alias("n"), F.max("n").alias("n_largest"), F.max_by("root", F.struct("n", "root")).alias("largest"))
-    crowded = stored(crowded.where((F.col("n") > NEIGHBOURS + 1) & (F.col("n") > F.col("n_largest"))).select(
-        "region", "largest", F.ceil(F.col("n") / BLOCK_NODES).alias("blocks"), F.ceil((F.col("n") - F.col("n_largest")) / BLOCK_NODES).alias("asking_blocks")), "crowded")
 
-    within = placed.join(crowded, "region")
-    answering = within.select("node", "region", F.lit(False).alias("asks"), F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-                              F.explode(F.sequence(F.lit(0).cast("long"), F.col("asking_blocks") - 1)).alias("asking_block"))
-    asking = within.where("root != largest").select("node", "region", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                                                    F.pmod(F.xxhash64("node"), "asking_blocks").alias("asking_block"))
-    blocks = answering.unionByName(asking).join(members, "node").groupBy("region", "block", "asking_block")
-    return blocks.applyInArrow(_compare_blocks, "a long, b long").distinct()
+def _link_blocks(rows: pa.Table) -> pa.Table:
+    """One confirmed link from each asking row to each component that it belongs to."""
+    node, root = rows.column("node").to_pylist(), rows.column("root").to_pylist()
+    sets, links = rows.column("shingles").to_pylist(), []
+    for i, near in _pairs_apart(rows):
+        joined = set()
+        for j in near.tolist():
+            if root[j] not in joined and _similar(sets[i], sets[j]):
+                joined.add(root[j])
+                links.append((node[i], node[j]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def _cells(nodes: np.ndarray, bits: int) -> np.ndarray:
@@ -212,14 +212,17 @@ def _wanted_sets(batches: Iterable[pa.RecordBatch], wanted: Broadcast, bits: int
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["node", "shingles"])
 
 
+def _similar(one: bytes, other: bytes) -> bool:
+    """Whether two sorted shingle sets reach the limit."""
+    both = len(one) // 8 + len(other) // 8
+    merged = np.sort(np.concatenate([np.frombuffer(one, "<u8"), np.frombuffer(other, "<u8")]), kind="stable")
+    common = int(np.count_nonzero(merged[1:] == merged[:-1]))
+    return 100 * common >= SIMILAR_PERCENT * (both - common)
+
+
 def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similar = []
-        for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
-            both = len(one) // 8 + len(other) // 8
-            merged = np.sort(np.concatenate([np.frombuffer(one, "<u8"), np.frombuffer(other, "<u8")]), kind="stable")
-            common = int(np.count_nonzero(merged[1:] == merged[:-1]))
-            similar.append(100 * common >= SIMILAR_PERCENT * (both - common))
+        similar = list(map(_similar, batch.column("one").to_pylist(), batch.column("other").to_pylist()))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
@@ -228,16 +231,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_confirm, "a long, b long"), "confirmed")
 
 
-def _shingle_sets(documents: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The full shingle sets of all nodes that have candidates."""
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bits = filter_bits(2 * candidates.count())
+def _shingle_sets(documents: DataFrame, wanted_nodes: DataFrame) -> DataFrame:
+    """The full shingle sets of at least the given nodes."""
+    bits = filter_bits(wanted_nodes.count())
 
     def enter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from cell_batches(np.repeat(_cells(batch.column(0).to_numpy(), bits), 2))
 
-    wanted = repeated_cells(ends.mapInArrow(enter, CELL_DDL), bits)
+    wanted = repeated_cells(wanted_nodes.mapInArrow(enter, CELL_DDL), bits)
     return stored(documents.select("text").mapInArrow(partial(_wanted_sets, wanted=wanted, bits=bits), "node long, shingles binary")
                   .dropDuplicates(["node"]), "shingle-sets")
 
@@ -248,7 +250,7 @@ def _links(documents: DataFrame, candidates: DataFrame) -> DataFrame:
     Every node is first compared with its smallest candidate. That joins most
     near copies, and only pairs between what is still apart are left to compare.
     """
-    sets = _shingle_sets(documents, candidates)
+    sets = _shingle_sets(documents, candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _confirmed(nearest, sets)
     roots = stored(connected_components(links), "components")
@@ -259,6 +261,35 @@ def _links(documents: DataFrame, candidates: DataFrame) -> DataFrame:
     return links.unionByName(_confirmed(apart, sets))
 
 
+def _crowded_links(documents: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between components in regions with more nodes than a node has neighbours.
+
+    A region's largest component needs no comparison with itself: only the
+    nodes outside it ask, and all nodes of the region answer. Both are dealt
+    into blocks, so no task holds a whole region, and only links leave a block.
+    """
+    prefixes = [F.concat(F.lit(bytes([tree])), F.substring("signature", 1 + 4 * TREE_DEPTH * tree, 4 * MIN_DEPTH)) for tree in range(TREES)]
+    members = stored(nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "signature", "n_shingles"), "members")
+    placed = members.select("node", "root", "n_shingles", F.explode(F.array(*prefixes)).alias("region"))
+    # What a node takes of a block, which is full at 1.
+    share = F.greatest(F.lit(1 / BLOCK_NODES), F.col("n_shingles") / BLOCK_SHINGLES)
+    sizes = placed.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"), F.sum(share).alias("size"))
+    regions = sizes.groupBy("region").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "root", "size")).alias("largest"))
+    crowded = stored(regions.where((F.col("n") > NEIGHBOURS + 1) & (F.col("n") > F.col("largest.n"))).select(
+        "region", F.col("largest.root").alias("largest"), F.ceil("size").alias("blocks"),
+        F.greatest(F.lit(1).cast("long"), F.ceil(F.col("size") - F.col("largest.size"))).alias("asking_blocks")), "crowded")
+
+    within = placed.join(crowded, "region")
+    every = {name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1)) for name in ("blocks", "asking_blocks")}
+    one = {name: F.pmod(F.xxhash64("node"), name) for name in every}
+    answering = within.select("node", "region", F.lit(False).alias("asks"), one["blocks"].alias("block"), every["asking_blocks"].alias("asking_block"))
+    asking = within.where("root != largest").select("node", "region", F.lit(True).alias("asks"), every["blocks"].alias("block"), one["asking_blocks"].alias("asking_block"))
+    rows = answering.unionByName(asking).join(members.drop("n_shingles"), "node")
+    paired = stored(rows.groupBy("region", "block", "asking_block").applyInArrow(_rows_in_pairs, rows.schema), "paired")
+    sets = _shingle_sets(documents, paired.select("node").distinct())
+    return stored(paired.join(sets, "node").groupBy("region", "block", "asking_block").applyInArrow(_link_blocks, "a long, b long"), "crowded-links")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """The group of near copies that each document belongs to.
 
@@ -274,14 +305,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     limit_batches(documents.sparkSession)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     signed = stored(documents.select("doc_id", "text").mapInArrow(_sign, f"doc_id {id_type}, n_shingles long, node long, signature binary"), "signatures")
-    nodes = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("smallest"), F.first("signature").alias("signature")), "nodes")
+    nodes = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("smallest"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "nodes")
     candidates = stored(forest_candidates(nodes), "candidates")
     links = _links(documents, candidates)
     roots = stored(connected_components(links), "components")
-    further = stored(crowded_candidates(nodes, roots).join(candidates, ["a", "b"], "left_anti"), "further-candidates")
+    further = _crowded_links(documents, nodes, roots)
     if not further.isEmpty():
-        links = links.unionByName(_links(documents, further))
-        roots = stored(connected_components(links), "components")
+        roots = stored(connected_components(links.unionByName(further)), "components")
 
     rooted = nodes.select("node", "smallest").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))

@@ -4,8 +4,9 @@ Both are Kneser-Ney bigram models. They share the distribution that rare words
 fall back to: in how many contexts a word occurs, in either class. A word that
 was rare in training therefore says little about a text. A text's score grows
 with the log-likelihood by which the toxic model beats the ordinary one, summed
-over the words where it clearly does, normalised by length and calibrated on
-labelled texts that neither model has seen.
+over the words where it clearly does. What counts is the mean over all words:
+ordinary texts hold such words now and then, and must not become toxic by being
+long. The score is calibrated on labelled texts that neither model has seen.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ WORD_DISCOUNT = 2.0
 PAIR_DISCOUNT = 2.0
 #: Log-likelihood ratios up to this are noise of the training counts.
 CLEAR_RATIO = 2.0
+#: Every text counts as so many words longer, so that a single word does not decide a short one.
+EXTRA_WORDS = 50
 TOXIC_FROM = 0.3
 #: One labelled text in so many calibrates the score.
 CALIBRATION_PART = 5
@@ -106,7 +109,7 @@ def _score(batches: Iterable[pa.RecordBatch], model: Broadcast, carry: list[str]
         history, word, doc = _grams(block)
         clear = np.maximum(known.ratios(history, word) - CLEAR_RATIO, 0)
         n = np.bincount(doc, minlength=len(block))
-        score = np.sqrt(np.bincount(doc, clear, len(block)) / np.sqrt(np.maximum(n, 1)))
+        score = np.sqrt(np.bincount(doc, clear, len(block)) / (n + EXTRA_WORDS))
         if calibrated:
             score = 1 / (1 + np.exp(-(known.slope * score + known.intercept)))
         yield pa.RecordBatch.from_arrays([*(block.rows.column(c) for c in carry), pa.array(score, pa.float64())], [*carry, "score"])

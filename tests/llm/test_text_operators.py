@@ -213,6 +213,18 @@ def test_toxicity_on_held_out_rows(spark):
     assert scores.where("doc_id is null and predicted = 0").count() == 1
 
 
+def test_long_ordinary_texts_are_not_toxic(spark):
+    # Made up: "grumblewort" stands for an insult, which ordinary texts hold now and then.
+    def text(i, size, gap):
+        return " ".join("grumblewort" if j % gap == gap - 1 else f"w{i * j % 83}" for j in range(size))
+
+    short = [(i, text(i, 60, 9 if i % 3 == 0 else 60 if i % 10 == 1 else 61)) for i in range(1, 600)]
+    table = spark.createDataFrame([*short, (1_000, text(7, 8_000, 600)), (1_001, text(7, 200_000, 600)), (1_002, text(7, 200_000, 9))], "doc_id long, text string")
+    labels = table.where("doc_id < 1000").select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    predicted = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(table, labels).where("doc_id >= 1000").collect()}
+    assert predicted == {1_000: 0, 1_001: 0, 1_002: 1}
+
+
 def test_archive_and_index(spark):
     pages = [(1, "http://a.example.com/x", "<p>é</p>"), (2, "http://b.example.com/", "<p>é</p>"), (3, None, None), (4, "no url\r\nat all", ""), (5, "http://[bad", "z" * 100_000),
              (6, "http://a.example.com/x", "other"), (6, "http://a.example.com/x", "other"), (None, "http://a.example.com/", "p")]

@@ -1,14 +1,20 @@
-"""Language-model scores by logistic context mixing.
-
-The model predicts a text bit by bit. Each bit has several predictors, one for
-each context: the last few bytes of the word or all of it so far, some together
-with the manner of the text before the word, which tells languages apart. A
-predictor looks its context up in a hashed table of how often a 0 or a 1 came
-next. Their log-odds are added with weights that depend on how well the longest
-context is known, and a last table corrects the result where it has been off.
-
-Words repeat, so the tables are filled from the corpus's word counts, and each
-distinct word of a task's texts is scored once for each manner.
+"""Language-model scores by context mixing: of a word's spelling, and of words in their place.
+
+The spelling model predicts a word bit by bit. Each bit has several predictors,
+one for each context: the last few bytes of the word or all of it so far, some
+together with the manner of the text before the word, which tells languages
+apart. A predictor looks its context up in a hashed table of how often a 0 or a
+1 came next. Their log-odds are added with weights that depend on how well the
+longest context is known, and a last table corrects the result where it has
+been off. Words repeat, so the tables are filled from the corpus's word counts,
+and each distinct word of a task's texts is spelled once for each manner.
+
+Each token is then predicted where it stands, from how often it came anywhere,
+after the same last bytes of text, after the same word and after the same two
+words. Every longer context is mixed with the prediction of the one before it,
+and counts for more the more often it was seen; the first is mixed with the
+spelling. These counts grow with the corpus: groups of documents send each of
+their contexts to the task that adds it up, and get its total back.
 """
 
 from __future__ import annotations
@@ -20,12 +26,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hirelens.llm.exchange import PACKED_DDL, bucket_count, deal, first_of_run, gathered, pack, whole_buckets
+from hirelens.llm.exchange import bucket_count
 from hirelens.llm.storage import limit_batches, stored
-from hirelens.llm.textarrays import BYTE_VALUES, FOLDED_BYTES, TextBlock, mix, span_hashes, text_blocks
+from hirelens.llm.textarrays import BYTE_VALUES, FOLDED_BYTES, FOLDED_VALUES, TextBlock, mix, span_hashes, text_blocks
 from hirelens.sources.tables import table_path
 
 _ALL = 1 << 30
@@ -35,8 +41,10 @@ TABLE_BITS = 20
 GATES = 16
 STEPS = 24  # of the correction table, one for each unit of log-odds
 LEARNING_RATE = 0.05
-#: Words with at least this share of all tokens are known to every task: at most as many as its inverse.
-FREQUENT_SHARE = 2.0**-20
+#: Bytes of text before a word that are a context, whatever words they belong to.
+LAST_BYTES = 4
+#: A shorter context's prediction counts as so many sightings of the longer one. The training texts choose.
+STRENGTHS = (1, 4, 16, 64, 256, 1024, 4096)
 
 END = b"\n"  # a text's last token; no word holds it
 _CHUNK_BYTES = 1 << 18
@@ -278,49 +286,106 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(np.r_[n, ends], pa.int64())], ["word", "manner", "n"])
 
 
-#: A word's training count, or how often a document has it.
-_ENTRY = np.dtype([("key", "<u8"), ("doc", "<i8"), ("n", "<u4"), ("is_count", "u1")])
-_DOC_KEY = "__doc_key"
-_SUMS = ("n_tokens long", "n_known long", "base_sum double", "score double", "n_bytes long")
+_GROUP_DDL = "group long, bucket int, records binary"
+_GROUP_BYTES = 3 << 20  # the contexts of a group take many times as much memory
 
 
-def _score(batches: Iterable[pa.RecordBatch], model: Broadcast, frequent: Broadcast, buckets: int, carry: list[str]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and packed rows of the words whose count is still to be looked up."""
-    keys, counts, end_count = frequent.value
-    end_scores = word_scores(model.value, [END] * MANNERS, np.arange(MANNERS))
-    for blocks in _held(batches):
-        tokens = _tokens(blocks)
-        scores = word_scores(model.value, tokens.words, tokens.manner)
-        at = np.minimum(np.searchsorted(keys, tokens.prints), max(0, len(keys) - 1))
-        known = keys[at] == tokens.prints if len(keys) else np.zeros(len(tokens.prints), bool)
-        logs = np.where(known, np.log10(counts[at] + 0.1), 0) if len(keys) else np.zeros(len(tokens.prints))
-        for block, which, doc, after in zip(blocks, tokens.which, tokens.doc, tokens.ends, strict=True):
-            size = len(block)
-            sums = [np.bincount(doc, minlength=size) + 1, np.bincount(doc, known[which], size).astype(np.int64) + (end_count > 0),
-                    np.bincount(doc, logs[which], size) + np.log10(end_count + 0.1), np.bincount(doc, scores[which], size) + end_scores[after], np.diff(block.bounds)]
-            columns = [*(block.rows.column(c) for c in carry), *map(pa.array, sums), pa.nulls(size, pa.int32()), pa.nulls(size, pa.binary())]
-            names = [*carry, *(s.split()[0] for s in _SUMS), "bucket", "records"]
-            yield pa.RecordBatch.from_arrays(columns, names)
-            rare = ~known[which]
-            word, doc = tokens.prints[which[rare]], doc[rare]
-            order = np.lexsort((word, doc))
-            first = np.flatnonzero(first_of_run(doc[order], word[order]))
-            entries = np.zeros(len(first), _ENTRY)
-            entries["key"], entries["doc"] = word[order][first], block.ids(_DOC_KEY)[doc[order][first]]
-            entries["n"] = np.diff(np.r_[first, len(order)])
-            packed = pack([entries], buckets)
-            yield pa.RecordBatch.from_arrays([*(pa.nulls(packed.num_rows, c.type) for c in columns[:-2]), *packed.columns], names)
-
-
-def _enter_counts(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    def entries() -> Iterator[np.ndarray]:
-        for batch in batches:
-            words, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-            out = np.zeros(len(words), _ENTRY)
-            out["key"], out["n"], out["is_count"] = _prints(words), n, 1
-            yield out
-
-    yield from deal(entries(), buckets)
+def _group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some megabytes of documents in one row, so that they can be read again as the same group."""
+    first = TaskContext.get().partitionId() << 32
+    for i, blocks in enumerate(_held(batches, _GROUP_BYTES)):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, blocks[0].rows.schema) as stream:
+            for block in blocks:
+                stream.write_batch(block.rows)
+        yield pa.RecordBatch.from_arrays([pa.array([first + i]), pa.array([-1], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                         ["group", "bucket", "records"])
+
+
+@dataclass
+class _Places:
+    """A group's tokens in their places, each document's end included, and their contexts."""
+
+    blocks: list[TextBlock]
+    tokens: _Tokens
+    doc: np.ndarray  # counted through all blocks
+    is_end: np.ndarray
+    is_first: np.ndarray
+    training: np.ndarray  # by document
+    keys: np.ndarray  # distinct contexts, by bucket
+    starts: np.ndarray  # of each bucket in ``keys``
+    which: np.ndarray  # (kinds, tokens): index in ``keys`` of word, last bytes, those and word, two words, three words
+
+
+def _places(documents: bytes, buckets: int) -> _Places:
+    blocks = list(text_blocks(pa.ipc.open_stream(documents)))
+    tokens = _tokens(blocks)
+    docs, words, last, before = [], [], [], 0
+    for block, which, doc in zip(blocks, tokens.which, tokens.doc, strict=True):
+        starts, _, _ = block.words()
+        place, ends = np.arange(len(doc)) + doc, np.cumsum(np.bincount(doc, minlength=len(block)) + 1) - 1
+        at, owner, word = (np.empty(len(doc) + len(block), t) for t in (np.int64, np.int64, np.uint64))
+        at[place], at[ends] = starts, block.bounds[1:]
+        owner[place], owner[ends] = doc, np.arange(len(block))
+        word[place], word[ends] = tokens.prints[which], _prints([END])
+        last.append(span_hashes(FOLDED_VALUES[block.data], np.maximum(at - LAST_BYTES, block.bounds[owner]), at))
+        docs.append(owner + before)
+        words.append(word)
+        before += len(block)
+    doc, word, last = np.concatenate(docs), np.concatenate(words), np.concatenate(last)
+    # A text begins after the end of another.
+    one = np.r_[_prints([END]), word[:-1]]
+    two = np.r_[_prints([END]), one[:-1]]
+    pair = mix(one * _FIRST + word)
+    kinds = [mix(word + _FIRST), mix(last + _SECOND), mix(last * _SECOND + word), pair, mix(mix(two * _FIRST + one) * _SECOND + word)]
+    which, distinct, size = np.empty((len(kinds), len(doc)), np.int32), [], 0
+    for i, kind in enumerate(kinds):
+        found, keys = pd.factorize(kind)
+        which[i] = found + size
+        distinct.append(keys)
+        size += len(keys)
+    keys = np.concatenate(distinct)
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order))
+    new = np.r_[True, doc[1:] != doc[:-1]]
+    training = ~np.concatenate([b.rows.column("held_out").to_numpy(zero_copy_only=False).astype(bool) for b in blocks])
+    return _Places(blocks, tokens, doc, np.r_[new[1:], True], new, training, keys[order], np.searchsorted(bucket[order], np.arange(buckets + 1)), rank[which])
+
+
+def _send_contexts(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each group's distinct contexts, and how often its training texts have them."""
+    for batch in batches:
+        for group, documents in zip(batch.column("group").to_pylist(), batch.column("records").to_pylist(), strict=True):
+            places = _places(documents, buckets)
+            n = np.bincount(places.which[:, places.training[places.doc]].ravel(), minlength=len(places.keys)).astype("<u4")
+            some = np.flatnonzero(np.diff(places.starts))
+            spans = [slice(places.starts[b], places.starts[b + 1]) for b in some]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), group)), pa.array(some.astype(np.int32)), pa.array([places.keys[x].tobytes() for x in spans], pa.binary()),
+                                              pa.array([n[x].tobytes() for x in spans], pa.binary())], ["group", "bucket", "records", "n"])
+
+
+def _add_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each group, the totals of the contexts it sent, in their order."""
+    def totals(bucket: int, rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        which, keys = pd.factorize(np.frombuffer(b"".join(r[1] for r in rows), np.uint64))
+        total = np.bincount(which, np.frombuffer(b"".join(r[2] for r in rows), "<u4"), len(keys)).astype(np.int64)
+        ends = np.cumsum([len(r[1]) // 8 for r in rows]).tolist()
+        records = [total[which[a:b]].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([bucket] * len(rows), pa.int32()), pa.array(records, pa.binary())],
+                                          ["group", "bucket", "records"])
+
+    held, last = [], None
+    for batch in batches:
+        for group, bucket, keys, n in zip(*(batch.column(c).to_pylist() for c in ("group", "bucket", "records", "n")), strict=True):
+            if held and bucket != last:
+                yield totals(last, held)
+                held = []
+            held.append((group, keys, n))
+            last = bucket
+    if held:
+        yield totals(last, held)
 
 
 def _prints(words: list[bytes]) -> np.ndarray:
@@ -329,20 +394,57 @@ def _prints(words: list[bytes]) -> np.ndarray:
     return span_hashes(BYTE_VALUES[np.frombuffer(b"".join(words), np.uint8)], ends - sizes, ends)
 
 
-def _look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums over each document's words, by the words' counts."""
-    for entries in whole_buckets(batches, _ENTRY, enough=1_000_000):
-        entries = entries[np.lexsort((entries["doc"], 1 - entries["is_count"], entries["key"]))]
-        new = first_of_run(entries["key"])
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        count = np.where(entries["is_count"][first], entries["n"][first], 0)
-        # Repeated rows share a document key and have entered the same words.
-        postings = (entries["is_count"] == 0) & first_of_run(entries["key"], entries["is_count"], entries["doc"])
-        entries, count = entries[postings], count[postings]
-        which, docs = pd.factorize(entries["doc"])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), pa.array(np.bincount(which, entries["n"] * np.log10(count + 0.1), len(docs)).astype(float)),
-             pa.array(np.bincount(which, entries["n"] * (count > 0), len(docs)).astype(np.int64))], [_DOC_KEY, "rare_sum", "rare_known"])
+def _score_places(places: _Places, counts: np.ndarray, model: MixingModel, end_scores: np.ndarray, n: int, once: int) -> np.ndarray:
+    """log10 probability of each document for each of ``STRENGTHS``.
+
+    A training text's tokens are taken out of the counts that predict them.
+    """
+    own = places.training[places.doc].astype(np.int64)
+    spelled = np.empty(len(places.doc))
+    scores = word_scores(model, places.tokens.words, places.tokens.manner)
+    spelled[~places.is_end] = scores[np.concatenate(places.tokens.which)]
+    spelled[places.is_end] = end_scores[np.concatenate(places.tokens.ends)]
+    word, last, last_word, pair, triple = (counts[w] for w in places.which)
+    # What came before has been counted as often as it was followed by any token.
+    ends = word[places.is_end][0]
+    after_one = np.where(places.is_first, ends, np.r_[0, word[:-1]])
+    after_two = np.where(places.is_first, 0, np.r_[0, pair[:-1]])
+    triple = np.where(places.is_first, own, triple)
+    known = (word - own + once * 10**spelled) / (n - own + once)
+    out = []
+    for strength in STRENGTHS:
+        p = known
+        for seen, context in ((last_word, last), (pair, after_one), (triple, np.maximum(after_two, own))):
+            p = (seen - own + strength * p) / (context - own + strength)
+        out.append(np.bincount(places.doc, np.log10(np.maximum(p, 1e-300)), len(places.training)))
+    return np.array(out).T
+
+
+def _score(batches: Iterable[pa.RecordBatch], model: Broadcast, buckets: int, n: int, once: int) -> Iterator[pa.RecordBatch]:
+    end_scores = word_scores(model.value, [END] * MANNERS, np.arange(MANNERS))
+
+    def scored(documents: bytes, totals: list[bytes]) -> pa.RecordBatch:
+        places = _places(documents, buckets)
+        counts = np.frombuffer(b"".join(totals), np.int64)
+        word, size = counts[places.which[0]], len(places.training)
+        scores = _score_places(places, counts, model.value, end_scores, n, once)
+        rows = pa.Table.from_batches([b.rows for b in places.blocks]).combine_chunks()
+        sums = [np.bincount(places.doc, minlength=size), np.bincount(places.doc, word > 0, size).astype(np.int64), np.bincount(places.doc, np.log10(word + 0.1), size),
+                np.concatenate([np.diff(b.bounds) for b in places.blocks])]
+        columns = [*(rows.column(c).combine_chunks() for c in ("doc_id", "held_out")), *map(pa.array, sums), pa.array(list(scores), pa.list_(pa.float64()))]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base_sum", "n_bytes", "scores"])
+
+    documents, totals = None, []
+    for batch in batches:
+        for bucket, records in zip(batch.column("bucket").to_pylist(), batch.column("records").to_pylist(), strict=True):
+            if bucket >= 0:
+                totals.append(records)
+                continue
+            if documents is not None:
+                yield scored(documents, totals)
+            documents, totals = records, []
+    if documents is not None:
+        yield scored(documents, totals)
 
 
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -359,35 +461,28 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     limit_batches(spark)
-    docs = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.xxhash64("doc_id", "text").alias(_DOC_KEY))
+    docs = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = stored(docs.where("not held_out").select("text").mapInArrow(_count_words, "word binary, manner long, n long")
                     .groupBy("word", "manner").agg(F.sum("n").alias("n")), "manner-counts")
     model = fit_mixing_model(counts)
-    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    totals = counts.groupBy("word").agg(F.sum("n").alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v"), F.count_if(F.col("n") == 1).alias("once")).first()
     n, v = totals["n"], totals["v"]
 
-    is_frequent = F.col("n") >= max(1, n * FREQUENT_SHARE)
-    table = counts.where(is_frequent & (F.col("word") != F.lit(END))).toPandas()  # at most 1 / FREQUENT_SHARE rows
-    keys, order = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    if len(table):
-        keys = _prints([bytes(w) for w in table["word"]])
-        order = np.argsort(keys)
-    ends = counts.where(F.col("word") == F.lit(END)).first()
-    frequent = spark.sparkContext.broadcast((keys[order], table["n"].to_numpy(float)[order], ends["n"] if ends else 0))
-
     buckets = bucket_count(spark)
-    carry = ["doc_id", "held_out", _DOC_KEY]
-    ddl = ", ".join([f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, {_DOC_KEY} long", *_SUMS, PACKED_DDL])
-    scored = stored(docs.mapInArrow(partial(_score, model=model, frequent=frequent, buckets=buckets, carry=carry), ddl), "scored")
-    rare_counts = counts.where(~is_frequent).mapInArrow(partial(_enter_counts, buckets=buckets), PACKED_DDL)
-    entries = scored.where("bucket is not null").select("bucket", "records").unionByName(rare_counts)
-    rare = gathered(entries).mapInArrow(_look_up, f"{_DOC_KEY} long, rare_sum double, rare_known long")
-    rare = rare.groupBy(_DOC_KEY).agg(F.sum("rare_sum").alias("rare_sum"), F.sum("rare_known").alias("rare_known"))
-
-    return scored.where("bucket is null").join(rare, _DOC_KEY, "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base_sum") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(n + 0.1 * (v + 1)))).alias("base_score"),
+    groups = stored(docs.mapInArrow(_group, _GROUP_DDL), "groups")
+    contexts = groups.mapInArrow(partial(_send_contexts, buckets=buckets), f"{_GROUP_DDL}, n binary")
+    context_totals = contexts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_add_contexts, _GROUP_DDL)
+    # As many words are new as were seen once: that much is left to the spelling.
+    score = partial(_score, model=model, buckets=buckets, n=n, once=max(1, totals["once"]))
+    scored = stored(groups.unionByName(context_totals).repartition("group").sortWithinPartitions("group", "bucket").mapInArrow(
+        score, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base_sum double, n_bytes long, scores array<double>"), "scored")
+    fits = scored.where("not held_out").agg(*(F.sum(F.col("scores")[i]).alias(str(i)) for i in range(len(STRENGTHS)))).first()
+    best = max(range(len(STRENGTHS)), key=lambda i: fits[i] or 0)
+
+    return scored.withColumn("score", F.col("scores")[best]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("base_sum") - F.col("n_tokens") * float(np.log10(n + 0.1 * (v + 1)))).alias("base_score"),
         "score", (-F.col("score") * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
 
 

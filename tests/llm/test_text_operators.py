@@ -188,6 +188,17 @@ def test_language_model(documents):
             assert row["score"] < 0
 
 
+def test_language_model_minds_the_order_of_words(spark):
+    # Made-up sentences; the shuffled texts have the same words as the fluent ones.
+    random = Random(5)
+    sentences = [" ".join(random.choices([f"word{i}" for i in range(80)], k=8)) for _ in range(30)]
+    texts = [" ".join(random.choices(sentences, k=10)) for _ in range(220)]
+    shuffled = [" ".join(random.sample(t.split(), 80)) for t in texts[200:]]
+    table = spark.createDataFrame(list(enumerate(texts + shuffled)), "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in context_mixing.score_documents(table, F.col("doc_id") >= 200).collect()}
+    assert all(score[i] > score[i + 20] / 2 for i in range(200, 220))
+
+
 def test_personal_data(documents):
     found = {r["doc_id"]: (r["text"], r["pii"]) for r in personal_data.find_personal_data(documents).collect()}
     text, spans = found[12]

@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType
 
 from hirelens.llm.storage import limit_batches, stored
 from hirelens.llm.textarrays import FOLDED_VALUES, TextBlock, span_hashes, text_blocks
@@ -195,9 +196,19 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not predicted to be toxic, with all their columns."""
-    columns = [c for c in documents.columns if c != "score"]
-    return scored(documents, fit_toxicity(documents, labels), columns).where(F.col("score") < TOXIC_FROM).drop("score")
+    """The documents that are not predicted to be toxic, with all their columns.
+
+    Only scores come back from Python, so that no other column has to pass
+    through it.
+    """
+    model = fit_toxicity(documents, labels)
+
+    @F.arrow_udf(DoubleType())
+    def toxicity(texts: pa.Array) -> pa.Array:
+        rows = pa.record_batch([texts], names=["text"])
+        return pa.concat_arrays([part.column("score") for part in _score([rows], model, [], True)] or [pa.array([], pa.float64())])
+
+    return documents.where(toxicity("text") < TOXIC_FROM)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -185,14 +185,20 @@ LATEST_POSTINGS_COLUMNS = [
 ]
 
 
-def latest_postings(chosen_with_groups: DataFrame, observations: DataFrame) -> DataFrame:
+# What the mart takes from the postings themselves.
+LATEST_POSTING_SOURCE = ["posting_group_id", "job_title", "company_name", "location", "country",
+                         "normalized_company_name", "normalized_job_title", "posted_date", "redirect_url"]
+
+
+def latest_postings(first_postings: DataFrame, observations: DataFrame) -> DataFrame:
     """Every posting seen at least once, with its group, lifetime and latest segment.
 
-    ``chosen_with_groups`` is one staged row per posting carrying the group
-    columns. Lifetime and latest sighting come from one aggregation per posting.
+    ``first_postings`` is one row per posting with the columns of
+    ``LATEST_POSTING_SOURCE``. Lifetime and latest sighting come from one
+    aggregation per posting.
     """
     life = posting_lifetimes(observations)
-    joined = chosen_with_groups.join(life, POSTING_KEY)
+    joined = first_postings.select(*POSTING_KEY, *LATEST_POSTING_SOURCE).join(life, POSTING_KEY)
     return joined.select(
         mkid("source", "job_id").alias("latest_posting_id"),
         "source", "job_id", "posting_group_id", "job_title", "company_name", "location", "country",

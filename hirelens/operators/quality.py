@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.expressions import mkid
 from hirelens.functions.schemas import POSTING_KEY, SIGHTING_KEY
+from hirelens.operators.checks import Checks, evaluate
 
 # Declared not-null checks on the raw tables, in declaration order.
 NOT_NULL_CHECKS = {
@@ -201,86 +202,59 @@ def source_freshness(job_postings: DataFrame, observations: DataFrame,
     )
 
 
-def _value_checks(job_postings: DataFrame, observations: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Every (check, value) pair the uniqueness and accepted-value checks look at, one pass per table.
-
-    Each table is read once and its checked values are exploded into
-    (kind, check_name, value) rows; one aggregation then counts them all.
-    """
-    def pairs(df: DataFrame, items: list[tuple[str, str, F.Column]]) -> DataFrame:
-        arr = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("check_name"),
-                                 value.cast("string").alias("value")) for kind, name, value in items])
-        return df.select(F.explode(arr).alias("p")).select("p.*")
-
-    obs_id = mkid("source", "job_id", "search_country", "search_role", "extract_date")
-    return (
-        pairs(job_postings, [
-            ("unique", "job_postings.job_id", F.col("job_id")),
-            ("unique", "job_postings.source_job_id", F.concat(F.col("source"), F.lit("|"), F.col("job_id"))),
-            ("accepted", "job_postings.search_country", F.col("search_country")),
-            ("accepted", "job_postings.search_role", F.col("search_role")),
-        ])
-        .unionByName(pairs(observations, [
-            ("unique", "observations.observation_id", obs_id),
-            ("accepted", "job_posting_observations.search_country", F.col("search_country")),
-            ("accepted", "job_posting_observations.search_role", F.col("search_role")),
-        ]))
-        .unionByName(pairs(dictionary, [
-            ("unique", "skill_dictionary.skill", F.col("skill")),
-            ("accepted", "skill_dictionary.category", F.col("category")),
-        ]))
-        .filter(F.col("value").isNotNull())
-        .groupBy("kind", "check_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-
-
 def quality_report(job_postings: DataFrame, observations: DataFrame, dictionary: DataFrame,
                    segments: DataFrame, labels: DataFrame, skills: DataFrame,
                    skill_daily: DataFrame, summary: DataFrame) -> DataFrame:
     """Every declared check in one report, with failure count and pass/fail status.
 
     Unique and accepted-value checks count failing values; the others count
-    failing rows. Checks that pass still get their row. Not-null checks are
-    one aggregate per raw table and the value checks one pass per table.
+    failing rows. Checks that pass still get their row. Each table is read once.
     """
-    spark = job_postings.sparkSession
-    not_null = check_not_null(job_postings, observations).select(
-        F.concat(F.lit("not_null:"), "check_name").alias("check_name"), "failures")
-
-    unique_names = ["job_postings.job_id", "job_postings.source_job_id",
-                    "observations.observation_id", "skill_dictionary.skill"]
-    accepted_names = ["job_postings.search_country", "job_posting_observations.search_country",
-                      "job_postings.search_role", "job_posting_observations.search_role",
-                      "skill_dictionary.category"]
-    accepted = (
-        segments.select(F.explode(F.array(
-            F.struct(F.lit("job_postings.search_country").alias("check_name"), F.col("search_country").alias("value")),
-            F.struct(F.lit("job_posting_observations.search_country").alias("check_name"),
-                     F.col("search_country").alias("value")),
-            F.struct(F.lit("job_postings.search_role").alias("check_name"), F.col("search_role").alias("value")),
-            F.struct(F.lit("job_posting_observations.search_role").alias("check_name"),
-                     F.col("search_role").alias("value")),
-        )).alias("a")).select("a.*")
-        .unionByName(labels.filter(F.col("kind") == "category").select(
-            F.lit("skill_dictionary.category").alias("check_name"), F.col("code").alias("value")))
-        .distinct()
-    )
-    values = _value_checks(job_postings, observations, dictionary)
-    failing_values = (
-        values.filter((F.col("kind") == "unique") & (F.col("occurrences") > 1))
-        .unionByName(values.filter(F.col("kind") == "accepted").join(accepted, ["check_name", "value"], "left_anti"))
-        .groupBy("kind", "check_name").agg(F.count(F.lit(1)).alias("failures"))
-    )
-    names = spark.createDataFrame([("unique", n) for n in unique_names] + [("accepted", n) for n in accepted_names],
-                                  "kind string, check_name string")
-    value_checks = (names.join(failing_values, ["kind", "check_name"], "left").select(
-        F.concat(F.when(F.col("kind") == "unique", F.lit("unique:")).otherwise(F.lit("accepted_values:")),
-                 F.col("check_name")).alias("check_name"),
-        F.coalesce("failures", F.lit(0)).cast("long").alias("failures")))
-    relationships = check_relationships(job_postings, observations, skills, dictionary).select(
-        F.concat(F.lit("relationships:"), "check_name").alias("check_name"), "failures")
-    bounds = check_dedup_bound(skill_daily, summary).select(
-        F.concat(F.lit("dedup_bound:"), "check_name").alias("check_name"), "failures")
-    every = not_null.unionByName(value_checks).unionByName(relationships).unionByName(bounds)
-    return every.select("check_name", F.col("failures").cast("long").alias("failures"),
-                        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))
+    posting_key = F.concat(F.col("source"), F.lit("|"), F.col("job_id"))
+    segment = {"search_country": "search_segments.search_country", "search_role": "search_segments.search_role"}
+    more_groups, more_mentions = (F.col("deduped_posting_group_count") > F.col("posting_count"),
+                                  F.col("deduped_total_skill_mentions") > F.col("total_skill_mentions"))
+    return evaluate([
+        (job_postings, [Checks("job_postings", not_null=NOT_NULL_CHECKS["job_postings"], unique=["job_id", "source_job_id"],
+                               accepted=segment, keys={"source_job_id": posting_key})]),
+        (observations, [Checks("job_posting_observations", not_null=NOT_NULL_CHECKS["job_posting_observations"], accepted=segment),
+                        Checks("observations", unique=["observation_id"], keys={"source_job_id": posting_key, "observation_id": mkid(*SIGHTING_KEY)},
+                               references={"job_id": "job_postings.job_id", "source_job_id": "job_postings.source_job_id"})]),
+        (dictionary, [Checks("skill_dictionary", unique=["skill"], accepted={"category": "display_labels.category"})]),
+        (segments, [Checks("search_segments", parents=["search_country", "search_role"])]),
+        (labels, [Checks("display_labels", parents=["category"], keys={"category": F.when(F.col("kind") == "category", F.col("code"))})]),
+        (skills, [Checks("posting_skills", references={"skill": "skill_dictionary.skill", "job_id": "job_postings.job_id"})]),
+        (skill_daily, [Checks("skill_demand_daily", forbidden={"dedup_bound:skill_demand_daily": more_groups})]),
+        (summary, [Checks("skill_demand_summary", forbidden={"dedup_bound:skill_demand_summary": more_mentions})]),
+    ])
+
+
+# The columns of each stored model that must never be missing.
+_ID_COLUMNS = {
+    "int_job_posting_groups": ["posting_group_id", "source", "job_id", "search_country", "search_role", "extract_date"],
+    "int_job_posting_skills": ["job_skill_id", "job_id", "skill", "category"],
+    "mart_latest_postings": ["latest_posting_id", "source", "job_id", "posting_group_id", "job_title", "search_country",
+                             "search_role", "first_observed_date", "latest_extract_date", "times_observed"],
+}
+CHECKED_MODELS = [*_ID_COLUMNS, "fct_role_demand_daily", "fct_skill_demand_daily", "mart_country_role_skill_demand",
+                  "mart_skill_demand_dashboard"]
+
+
+def check_models(models: dict[str, DataFrame], job_postings: DataFrame, dictionary: DataFrame, segments: DataFrame) -> DataFrame:
+    """The checks declared on the stored models: missing values, repeated ids, unknown codes and broken references.
+
+    ``models`` holds the relations of ``CHECKED_MODELS`` by name. Facts and
+    skill marts must be complete in every column. Each model is read once.
+    """
+    def declared(name: str, frame: DataFrame) -> Checks:
+        complete = _ID_COLUMNS.get(name, frame.columns)
+        # Groups share their id; what may occur only once there is the posting.
+        ids = {"int_job_posting_groups": ["job_id"], "mart_latest_postings": ["latest_posting_id", "job_id"]}.get(name, frame.columns[:1])
+        parents = {"skill": "skill_dictionary.skill", "job_id": "job_postings.job_id"}
+        return Checks(name, not_null=complete, unique=ids,
+                      accepted={c: f"search_segments.{c}" for c in ("search_country", "search_role") if c in complete},
+                      references={c: parent for c, parent in parents.items() if c in complete})
+
+    return evaluate([*((models[name], [declared(name, models[name])]) for name in CHECKED_MODELS),
+                     (job_postings, [Checks("job_postings", parents=["job_id"])]), (dictionary, [Checks("skill_dictionary", parents=["skill"])]),
+                     (segments, [Checks("search_segments", parents=["search_country", "search_role"])])])

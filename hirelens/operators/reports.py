@@ -8,7 +8,7 @@ explicitly so that top-k results are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.expressions import ratio_half_up, round_half_even_2, title_case
@@ -129,6 +129,8 @@ def filter_skill_demand(comparable: DataFrame, country: str | None = None, role:
     """Optional country/role filters, then the trailing window ending at the latest remaining date.
 
     The window is inclusive: ``window_days`` days before the anchor up to it.
+    Its first day is found before the rows are read, so that the scan of a
+    stored fact leaves out earlier dates.
     """
     df = comparable
     if country is not None:
@@ -136,11 +138,7 @@ def filter_skill_demand(comparable: DataFrame, country: str | None = None, role:
     if role is not None:
         df = df.filter(F.col("search_role") == F.lit(role))
     if window:
-        anchor = df.agg(F.max("extract_date").alias("_l"))
-        df = (df.join(F.broadcast(anchor),
-                      (F.col("extract_date") >= F.date_sub(F.col("_l"), window_days))
-                      & (F.col("extract_date") <= F.col("_l")))
-              .drop("_l"))
+        df = df.where(F.col("extract_date") >= df.agg(F.date_sub(F.max("extract_date"), window_days)).scalar())
     return df.select("extract_date", "search_country", "search_role", "skill", "category",
                      "deduped_posting_group_count")
 
@@ -152,7 +150,7 @@ def skill_label(skill: Column, labels: DataFrame) -> tuple[DataFrame, Column]:
     return lookup, F.coalesce(F.col("_skill_label"), title_case(skill))
 
 
-def _with_labels(filtered: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_labels(filtered: DataFrame, labels: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Add Skill and Category labels; rows whose category has no label are dropped.
 
     Label columns are built under private names first: column names resolve
@@ -164,30 +162,73 @@ def _with_labels(filtered: DataFrame, labels: DataFrame) -> DataFrame:
     return (filtered.join(skills, F.col("skill") == F.col("_skill_code"), "left")
             .withColumn("_skill_text", label_expr)
             .join(cats, F.col("category") == F.col("_cat_code"), "inner")
-            .select("extract_date", "search_country", "search_role",
+            .select("extract_date", "search_country", "search_role", *(carry or []),
                     F.col("skill").alias("skill_code"), "deduped_posting_group_count",
                     F.col("_skill_text").alias("Skill"), F.col("_cat_label").alias("Category")))
 
 
-def top_skills(filtered: DataFrame, labels: DataFrame, limit: int = 10) -> DataFrame:
-    """Most demanded skills in the filtered rows by deduplicated mentions.
-
-    Grouped by label pair (a category without a label is dropped); the mean is
-    per filtered row, rounded like NumPy (half to even on the scaled double).
-    """
-    labelled = _with_labels(filtered, labels)
-    agg = labelled.groupBy("Skill", "Category").agg(
+def _skill_totals(labelled: DataFrame, by: list[str]) -> DataFrame:
+    """Mentions per label pair; the mean is per row, rounded like NumPy (half to even on the scaled double)."""
+    agg = labelled.groupBy(*by, "Skill", "Category").agg(
         F.sum("deduped_posting_group_count").cast("long").alias("total_skill_mentions"),
         F.count_distinct("extract_date").alias("active_run_days"),
         F.count(F.lit(1)).alias("_rows"),
         F.max("extract_date").alias("latest_extract_date"),
     )
-    return (agg.select(
-        "Skill", "Category", "total_skill_mentions", "active_run_days",
-        round_half_even_2(F.col("total_skill_mentions").cast("double") / F.col("_rows"))
-        .alias("avg_mentions_per_run"),
+    return agg.select(
+        *by, "Skill", "Category", "total_skill_mentions", "active_run_days",
+        round_half_even_2(F.col("total_skill_mentions").cast("double") / F.col("_rows")).alias("avg_mentions_per_run"),
         "latest_extract_date",
-    ).orderBy(F.desc("total_skill_mentions"), F.asc("Skill"), F.asc("Category")).limit(limit))
+    )
+
+
+def top_skills(filtered: DataFrame, labels: DataFrame, limit: int = 10) -> DataFrame:
+    """Most demanded skills in the filtered rows by deduplicated mentions.
+
+    Grouped by label pair; a category without a label is dropped.
+    """
+    totals = _skill_totals(_with_labels(filtered, labels), [])
+    return totals.orderBy(F.desc("total_skill_mentions"), F.asc("Skill"), F.asc("Category")).limit(limit)
+
+
+# What a viewer can choose: one country or role, or this; and one of two time windows.
+ANY = "All"
+LAST_DAYS, ALL_DAYS = "Last 30 days", "All available data"
+SELECTION = ["search_country", "search_role", "time_window"]
+
+
+def selectable_skill_demand(comparable: DataFrame, labels: DataFrame, window_days: int = 30) -> DataFrame:
+    """The rows of comparable skill demand behind each selection a viewer can make.
+
+    Each row belongs to its own country and role, to all of them, and to both
+    mixed; only countries and roles with a label can be selected. The trailing
+    window ends at the latest date of its selection.
+    """
+    def codes(kind: str, column: str) -> DataFrame:
+        return _label_lookup(labels, kind).select(F.col("code").alias(column), F.lit(True).alias(f"_{kind}"))
+
+    known = comparable.join(codes("country", "search_country"), "search_country", "left").join(codes("role", "search_role"), "search_role", "left")
+    for kind, column in (("country", "search_country"), ("role", "search_role")):
+        known = known.withColumn(column, F.explode(F.when(F.col(f"_{kind}"), F.array(F.col(column), F.lit(ANY))).otherwise(F.array(F.lit(ANY)))))
+    rows = known.select("search_country", "search_role", "extract_date", "skill", "category", "deduped_posting_group_count")
+    latest = rows.groupBy("search_country", "search_role").agg(F.date_sub(F.max("extract_date"), window_days).alias("_since"))
+    windows = F.when(F.col("extract_date") >= F.col("_since"), F.array(F.lit(LAST_DAYS), F.lit(ALL_DAYS))).otherwise(F.array(F.lit(ALL_DAYS)))
+    return rows.join(latest, ["search_country", "search_role"]).withColumn("time_window", F.explode(windows)).drop("_since")
+
+
+def top_skills_by_selection(selected: DataFrame, labels: DataFrame, limit: int = 10) -> DataFrame:
+    """What ``top_skills`` gives for each selection, with its rank there."""
+    # A selection has at most one row per skill by now, so ranking them is small work.
+    rank = F.row_number().over(Window.partitionBy(*SELECTION).orderBy(F.desc("total_skill_mentions"), "Skill", "Category"))
+    return _skill_totals(_with_labels(selected, labels, ["time_window"]), SELECTION).withColumn("rank", rank).where(F.col("rank") <= limit)
+
+
+def skill_trend_by_selection(selected: DataFrame, top: DataFrame, labels: DataFrame) -> DataFrame:
+    """Daily demand for the leading skill of each selection."""
+    leading = top.where("rank = 1").select(*SELECTION, "Skill", "Category")
+    return (_with_labels(selected, labels, ["time_window"]).join(leading, [*SELECTION, "Skill", "Category"])
+            .groupBy(*SELECTION, "Skill", "extract_date")
+            .agg(F.sum("deduped_posting_group_count").cast("long").alias("deduped_posting_groups")))
 
 
 def default_trend_skill(filtered: DataFrame, labels: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 These are the models every fact and report builds on:
 
 * ``stage_postings`` / ``stage_observations`` - cleaned raw tables.
-* ``chosen_postings`` - one staged row per (source, job_id).
+* ``first_postings`` - one staged row per (source, job_id).
 * ``normalize_postings`` - ASCII fingerprints of company, title, description.
 * ``posting_groups`` - postings taken to be one real job advertised several
   times (same company, title and description in one country).
@@ -12,9 +12,7 @@ These are the models every fact and report builds on:
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hirelens.functions.expressions import (
@@ -25,6 +23,7 @@ from hirelens.functions.expressions import (
     utc_date,
 )
 from hirelens.functions.schemas import POSTING_KEY
+from hirelens.session import stored
 
 # Text columns of the catalog that staging trims and turns from '' to NULL.
 STAGED_TEXT_COLUMNS = [
@@ -50,13 +49,8 @@ SKILL_COLUMNS = [
     "posted_date", "extract_date", "skill", "category",
 ]
 
-# Dictionaries up to this size are matched with one literal LIKE per entry
-# inside a single projection; larger ones go through an n-gram equi-join.
-LITERAL_MATCH_MAX_PATTERNS = 2_000
-
-# A pattern that is one or more ASCII words separated by single spaces can be
-# matched as a token n-gram; anything else needs LIKE semantics.
-PLAIN_PATTERN = re.compile(r"^[a-z0-9]+( [a-z0-9]+)*$")
+# A dictionary word that can stand for its pattern in the index: no LIKE wildcards, no other signs.
+INDEX_WORD = "^[a-z0-9]+$"
 
 
 def load_skill_dictionary(dictionary: DataFrame) -> DataFrame:
@@ -85,32 +79,10 @@ def stage_observations(observations: DataFrame) -> DataFrame:
     )
 
 
-def chosen_postings(job_postings: DataFrame) -> DataFrame:
-    """One staged row per (source, job_id).
-
-    Where a posting's rows differ, the earliest loaded_at wins, then the
-    smallest raw_json (NULL last); the remaining columns only break exact ties
-    so the choice is deterministic. A grouped minimum over a struct is used
-    rather than a window: it combines map-side, so a posting with many rows
-    never lands whole in one task.
-    """
-    staged = stage_postings(job_postings)
-    rest = [c for c in STAGED_POSTING_COLUMNS if c not in POSTING_KEY + ["loaded_at", "raw_json"]]
-    ranked = F.struct(
-        F.col("loaded_at"),
-        F.col("raw_json").isNull().alias("raw_json_missing"),
-        F.col("raw_json"),
-        *[F.col(c) for c in rest],
-    )
-    best = staged.groupBy(*POSTING_KEY).agg(F.min(ranked).alias("best"))
-    return best.select(*POSTING_KEY, *[F.col(f"best.{c}").alias(c) for c in STAGED_POSTING_COLUMNS
-                                       if c not in POSTING_KEY])
-
-
-def with_fingerprints(chosen: DataFrame) -> DataFrame:
-    """Add the three fingerprints and the group id to chosen postings."""
+def with_fingerprints(staged: DataFrame) -> DataFrame:
+    """Add the three fingerprints and the group id to staged postings."""
     return (
-        chosen
+        staged
         .withColumn("normalized_company_name", norm("company_name"))
         .withColumn("normalized_job_title", norm("job_title"))
         .withColumn("description_hash", F.md5(norm("description")))
@@ -120,14 +92,45 @@ def with_fingerprints(chosen: DataFrame) -> DataFrame:
     )
 
 
-def normalize_postings(job_postings: DataFrame) -> DataFrame:
-    """Per posting: ASCII fingerprints of company and title, and the MD5 of the description's."""
-    return with_fingerprints(chosen_postings(job_postings)).select(
-        *POSTING_KEY, "normalized_company_name", "normalized_job_title", "description_hash")
+def first_postings(job_postings: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per (source, job_id) with the given staged or fingerprint columns.
+
+    Where a posting's rows differ, the earliest loaded_at wins, then the
+    smallest raw_json (NULL last); the remaining columns only break exact ties
+    so the choice is deterministic.
+
+    Only the asked columns travel: a grouped minimum finds the earliest row,
+    and a checksum of the asked columns tells whether rows loaded at the same
+    instant differ in any of them. Payload texts are read and compared for
+    those postings alone, which are hardly any, and not at all if there are none.
+    The choice is stored in the shared checkpoint folder.
+    """
+    staged = with_fingerprints(stage_postings(job_postings))
+    asked = [c for c in columns if c not in POSTING_KEY]
+    checksum = F.xxhash64(*asked, *(F.col(c).isNull() for c in asked))
+    rows = staged.select(*POSTING_KEY, *asked, F.coalesce(F.unix_micros("loaded_at"), F.lit(-2**62)).alias("_at"), checksum.alias("_sum"))
+    earliest = rows.groupBy(*POSTING_KEY).agg(
+        F.min(F.struct("_at", "_sum", *asked)).alias("first"), F.max(F.struct((-F.col("_at")).alias("at"), "_sum")).alias("last"))
+    seen = Observation("tied postings")
+    found = stored(earliest.select(*POSTING_KEY, *(F.col(f"first.{c}").alias(c) for c in asked),
+                                   (F.col("first._sum") != F.col("last._sum")).alias("_tied"))
+                   .observe(seen, F.count_if("_tied").alias("n")), "first-postings")
+    clear = found.where("not _tied").drop("_tied")
+    if not seen.get["n"]:
+        return clear
+    # Stored by itself, so that Spark knows how few keys there are and sends them to the postings.
+    tied = stored(found.where("_tied").select(*POSTING_KEY), "tied-postings")
+    rest = [c for c in STAGED_POSTING_COLUMNS if c not in POSTING_KEY + ["loaded_at", "raw_json"]]
+    order = F.struct("loaded_at", F.col("raw_json").isNull().alias("_no_payload"), "raw_json", *rest, *(c for c in asked if c not in rest))
+    compared = (staged.join(tied.select(*(F.col(c).alias(f"_{c}") for c in POSTING_KEY)),
+                            [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in POSTING_KEY], "left_semi")
+                .groupBy(*POSTING_KEY).agg(F.min(order).alias("first")))
+    return clear.unionByName(compared.select(*POSTING_KEY, *(F.col(f"first.{c}").alias(c) for c in asked)))
 
 
-def groups_from_chosen(chosen: DataFrame) -> DataFrame:
-    return with_fingerprints(chosen).select(*GROUP_COLUMNS)
+def normalize_postings(job_postings: DataFrame) -> DataFrame:
+    """Per posting: ASCII fingerprints of company and title, and the MD5 of the description's."""
+    return first_postings(job_postings, ["normalized_company_name", "normalized_job_title", "description_hash"])
 
 
 def posting_groups(job_postings: DataFrame) -> DataFrame:
@@ -135,91 +138,47 @@ def posting_groups(job_postings: DataFrame) -> DataFrame:
 
     Location and role are left out, so one ad in many cities forms one group.
     """
-    return groups_from_chosen(chosen_postings(job_postings))
-
-
-def _padded_text(description: str) -> F.Column:
-    return F.concat(F.lit(" "), ascii_fingerprint_body(description), F.lit(" "))
+    return first_postings(job_postings, GROUP_COLUMNS).select(*GROUP_COLUMNS)
 
 
-def _literal_matches(chosen: DataFrame, entries: list) -> DataFrame:
-    """Tag skills with one literal LIKE per dictionary entry in a single projection.
+def skill_mentions(job_postings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The skills that each description mentions: (source, job_id, description_hash, skill, category).
 
-    The padded text is computed once in its own projection; each literal
-    ``'% word %'`` pattern is then simplified by Catalyst to a substring
-    search on it, so the tagging stays in generated code with no join.
+    The dictionary is an inverted index. Each pattern is filed under its longest
+    word, which few descriptions hold; a pattern without a whole word (because
+    of LIKE wildcards) is filed under the empty word, which all of them get. The
+    distinct words of a description look up the patterns that may match, and
+    only those are compared with its text.
     """
-    with_text = chosen.withColumn("_text", _padded_text("description"))
-    text = F.col("_text")
-    # Plain array + explode + filter keeps every step in generated code
-    # (a lambda-based array filter would force interpreted evaluation).
-    hits = F.array(*[
-        F.when(text.like(f"% {e['pattern']} %"), F.lit(i))
-        for i, e in enumerate(entries)
-    ])
-    skills = F.array(*[F.lit(e["skill"]) for e in entries])
-    categories = F.array(*[F.lit(e["category"]) for e in entries])
-    return (with_text.withColumn("_hit", F.explode(hits)).drop("_text")
-            .filter(F.col("_hit").isNotNull())
-            .withColumn("skill", F.element_at(skills, F.col("_hit") + 1))
-            .withColumn("category", F.element_at(categories, F.col("_hit") + 1))
-            .drop("_hit"))
-
-
-def _ngram_matches(chosen: DataFrame, dictionary: DataFrame, lengths: list[int]) -> DataFrame:
-    """Tag plain word patterns by equi-joining distinct word n-grams of each description."""
-    tokens = F.split(F.trim(ascii_fingerprint_body("description")), " ")
-
-    def grams_of(n: int) -> F.Column:
-        # A one-argument lambda: transform passes only the element (a start position).
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - n + 1, F.lit(1))),
-                           lambda i: F.array_join(F.slice(tokens, i, n), " "))
-
-    grams = F.array_distinct(F.flatten(F.array(*[grams_of(n) for n in lengths])))
-    exploded = chosen.withColumn("gram", F.explode(grams))
-    return exploded.join(dictionary.withColumnRenamed("pattern", "gram"), "gram").drop("gram")
-
-
-def skills_from_chosen(chosen: DataFrame, dictionary: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Posting-skill pairs for chosen postings; see ``posting_skills``.
+    words = F.transform(F.filter(F.split("pattern", " "), lambda w: w.rlike(INDEX_WORD)),
+                        lambda w: F.struct(F.length(w).alias("length"), w.alias("word")))
+    index = load_skill_dictionary(dictionary).withColumn("word", F.coalesce(F.array_max(words)["word"], F.lit("")))
+    texts = stage_postings(job_postings).where("description is not null").select(
+        *POSTING_KEY, F.md5(norm("description")).alias("description_hash"),
+        F.concat(F.lit(" "), ascii_fingerprint_body("description"), F.lit(" ")).alias("text"))
+    looked_up = texts.withColumn("word", F.explode(F.array_union(F.split(F.trim("text"), " "), F.array(F.lit(""))))).join(index, "word")
+    literal = ~F.col("pattern").rlike(r"[%_\\]")
+    mentioned = F.when(literal, F.contains("text", F.concat(F.lit(" "), "pattern", F.lit(" ")))).otherwise(
+        F.like("text", F.concat(F.lit("% "), "pattern", F.lit(" %"))))
+    return looked_up.where(mentioned).select(*POSTING_KEY, "description_hash", "skill", "category").distinct()
+
+
+def skills_of(postings: DataFrame, mentions: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Posting-skill pairs for first postings, from the skills that descriptions mention.
 
     ``carry`` names extra posting columns (such as ``posting_group_id``) kept
     on each pair, so facts needing both skills and groups avoid a join.
     """
-    patterns = load_skill_dictionary(dictionary)
-    # The posting's own category is not part of the output; the entry's replaces it.
-    with_text = chosen.filter(F.col("description").isNotNull()).drop("category")
-    # One small job: at most LITERAL_MATCH_MAX_PATTERNS + 1 entries reach the driver.
-    entries = patterns.limit(LITERAL_MATCH_MAX_PATTERNS + 1).collect()
-    if len(entries) <= LITERAL_MATCH_MAX_PATTERNS:
-        matched = _literal_matches(with_text, entries) if entries else with_text.limit(0) \
-            .withColumn("skill", F.lit(None).cast("string")).withColumn("category", F.lit(None).cast("string"))
-    else:
-        plain_rx = PLAIN_PATTERN.pattern
-        plain = patterns.filter(F.col("pattern").rlike(plain_rx))
-        other = patterns.filter(~F.col("pattern").rlike(plain_rx))
-        lengths = [r["n"] for r in plain.select(
-            (F.size(F.split("pattern", " "))).alias("n")).distinct().collect()]
-        parts = [_ngram_matches(with_text, plain, lengths)]
-        other_entries = other.limit(LITERAL_MATCH_MAX_PATTERNS + 1).collect()
-        if len(other_entries) <= LITERAL_MATCH_MAX_PATTERNS:
-            if other_entries:
-                parts.append(_literal_matches(with_text, other_entries))
-        else:
-            # Thousands of irregular patterns: a LIKE join on the padded text.
-            text = _padded_text("description")
-            pattern = F.concat(F.lit("% "), F.col("pattern"), F.lit(" %"))
-            parts.append(with_text.join(other, F.like(text, pattern)).drop("pattern"))
-        matched = parts[0]
-        for p in parts[1:]:
-            matched = matched.unionByName(p)
-    return matched.select(
+    return postings.join(mentions, [*POSTING_KEY, "description_hash"]).select(
         mkid("source", "job_id", "skill").alias("job_skill_id"),
         "source", "job_id", "search_country", "search_role", "posted_date", "extract_date",
         "skill", "category", *(carry or []),
     )
 
 
+SKILL_POSTING_COLUMNS = ["description_hash", "search_country", "search_role", "posted_date", "extract_date"]
+
+
 def posting_skills(job_postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Dictionary skills each posting's description mentions as whole words.
 
@@ -228,4 +187,4 @@ def posting_skills(job_postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     entry matches when that text is LIKE '% pattern %'. One row per posting and
     entry however often the phrase occurs; NULL descriptions are skipped.
     """
-    return skills_from_chosen(chosen_postings(job_postings), dictionary)
+    return skills_of(first_postings(job_postings, SKILL_POSTING_COLUMNS), skill_mentions(job_postings, dictionary))

@@ -1,24 +1,25 @@
 """Whole jobs: publish the derived tables, build every model, run the daily cycle.
 
-Published tables are written once and read back, so every later model and
-report reads the stored result instead of recomputing it (the posting groups
-feed four marts). All writes go to a target folder; by default a fresh
-folder under the cluster's checkpoint folder.
+Every build stores its tables in a folder of its own, and readers follow the
+latest complete one (see ``sources.versions``), also while the next is being
+built. All writes go to a target folder; by default a fresh folder under the
+cluster's checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import load as loader
-from hirelens.operators import marts, quality, staging
-from hirelens.plans.queries import Models
+from hirelens.operators import marts, quality, reports, staging
+from hirelens.plans.queries import Models, PublishedModels
 from hirelens.session import checkpointed, new_workspace
 from hirelens.sources import archive, pages
 from hirelens.sources.tables import Tables, table_path
+from hirelens.sources.versions import TableBuild, VersionedTables
 
 # The six derived tables that reports read, in build order.
 PUBLISHED_TABLES = [
@@ -31,20 +32,6 @@ PUBLISHED_TABLES = [
 ]
 
 
-def _store(df: DataFrame, target: str, name: str) -> DataFrame:
-    """Write a table (replacing any earlier copy) and read it back.
-
-    The row count is observed during the write and kept on the returned
-    frame as ``stored_rows``, so reporting it costs no second pass.
-    """
-    path = f"{target.rstrip('/')}/{name}"
-    seen = Observation(f"stored_{name}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    stored.stored_rows = int(seen.get["rows"])
-    return stored
-
-
 BUILD_ORDER = [
     ("skill_dictionary", "seed"),
     ("stg_job_postings", "view"),
@@ -59,56 +46,88 @@ BUILD_ORDER = [
 ]
 
 
-def build_models(models: Models, target: str, skip: set[str] | frozenset[str] = frozenset()
-                 ) -> dict[str, tuple[str, DataFrame]]:
+def build_models(models: Models, build: TableBuild, skip: set[str] | frozenset[str] = frozenset()) -> dict[str, DataFrame]:
     """Build the models in dependency order; tables are stored and read back.
 
-    Returns relation name -> (materialization, frame) for the relations built.
-    Views stay lazy. Relations in ``skip`` are not built; callers skip every
-    dependant of a skipped relation too.
+    Returns the frame of each relation built, by name. Views stay lazy.
+    Relations in ``skip`` are not built; callers skip every dependant of a
+    skipped relation too.
     """
-    t = models.t
-    out: dict[str, tuple[str, DataFrame]] = {}
+    kinds, out = dict(BUILD_ORDER), {}
 
-    def build(name: str, kind: str, make) -> DataFrame | None:
+    def add(name: str, make) -> DataFrame | None:
         if name in skip:
             return None
-        frame = make()
-        out[name] = (kind, _store(frame, target, name) if kind in ("seed", "table") else frame)
-        return out[name][1]
-
-    build("skill_dictionary", "seed", lambda: staging.load_skill_dictionary(t.skill_dictionary))
-    build("stg_job_postings", "view", lambda: staging.stage_postings(models.postings))
-    build("stg_job_posting_observations", "view", lambda: staging.stage_observations(models.observations))
-    # One staged row per posting feeds the groups, the skills and the latest
-    # postings; checkpointing it avoids repeating that shuffle three times.
-    chosen = checkpointed(models.chosen()) if "int_job_posting_groups" not in skip else None
-    groups = build("int_job_posting_groups", "table", lambda: staging.groups_from_chosen(chosen))
-    skills = build("int_job_posting_skills", "view",
-                   lambda: staging.skills_from_chosen(chosen, t.skill_dictionary))
-    build("fct_role_demand_daily", "table", lambda: marts.role_demand_daily(models.observations, groups))
-    # The skill fact joins the skills to the stored groups.
-    skill_daily = build("fct_skill_demand_daily", "table",
-                        lambda: marts.skill_demand_daily(models.observations, skills, groups))
-
-    def latest() -> DataFrame:
-        chosen_groups = chosen.join(groups.select("source", "job_id", "posting_group_id",
-                                                  "normalized_company_name", "normalized_job_title"),
-                                    ["source", "job_id"])
-        return marts.latest_postings(chosen_groups, models.observations)
-
-    build("mart_latest_postings", "table", latest)
-    summary = build("mart_country_role_skill_demand", "table", lambda: marts.skill_demand_summary(skill_daily))
-    build("mart_skill_demand_dashboard", "table", lambda: marts.skill_demand_dashboard(summary))
+        out[name] = build.write(name, make()) if kinds[name] in ("seed", "table") else make()
+        return out[name]
+
+    add("skill_dictionary", lambda: staging.load_skill_dictionary(models.t.skill_dictionary))
+    add("stg_job_postings", lambda: staging.stage_postings(models.postings))
+    add("stg_job_posting_observations", lambda: staging.stage_observations(models.observations))
+    # One choice of the first row per posting feeds the groups, the skills and the latest postings.
+    if "int_job_posting_groups" not in skip:
+        models.first([*staging.GROUP_COLUMNS, "country", "redirect_url"])
+    add("int_job_posting_groups", models.groups)
+    add("int_job_posting_skills", models.skills)
+    add("fct_role_demand_daily", models.role_daily)
+    skill_daily = add("fct_skill_demand_daily", models.skill_daily)
+    add("mart_latest_postings", models.latest)
+    summary = add("mart_country_role_skill_demand", lambda: marts.skill_demand_summary(skill_daily))
+    add("mart_skill_demand_dashboard", lambda: marts.skill_demand_dashboard(summary))
     return out
 
 
+def publish(spark: SparkSession, tables_dir: str, target: str, postings: DataFrame | None = None,
+            observations: DataFrame | None = None) -> TableBuild:
+    """Build all tables that reports read under ``target``, and let readers take them once they are complete.
+
+    Besides the derived tables these are the posting skills and the sightings
+    of the latest run date, so that no report needs the raw tables.
+    """
+    models, tables = Models(spark, tables_dir, postings, observations), VersionedTables(spark, target)
+    build = tables.begin()
+    built = build_models(models, build)
+    build.write("int_job_posting_skills", built["int_job_posting_skills"])
+    build.write("latest_sightings", models.latest_sightings())
+    tables.publish(build)
+    return build
+
+
 def publish_tables(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Store the six derived tables, fully replacing earlier copies; one row per stored table."""
-    target = target or new_workspace(spark, "published")
-    built = build_models(Models(spark, tables_dir), target)
-    rows = [(name, built[name][1].stored_rows) for name in PUBLISHED_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """Store the six derived tables; readers of ``target`` then follow them. One row per stored table."""
+    build = publish(spark, tables_dir, target or new_workspace(spark, "published"))
+    return spark.createDataFrame([(name, build.rows[name]) for name in PUBLISHED_TABLES], "table_name string, row_count bigint")
+
+
+def check_models(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the models, then run the checks declared on them against the stored tables."""
+    target = target or new_workspace(spark, "checked")
+    publish(spark, tables_dir, target)
+    stored, t = VersionedTables(spark, target).current(), Tables(spark, tables_dir)
+    return quality.check_models({name: stored.read(name) for name in quality.CHECKED_MODELS}, t.job_postings, t.skill_dictionary, t.search_segments)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the derived tables and prepare every report of the dashboard from them.
+
+    Stores the reports under ``target`` as a build of their own, and returns
+    the top skills for each country, role and time window a viewer can select.
+    """
+    target = target or new_workspace(spark, "dashboard")
+    publish(spark, tables_dir, target)
+    labels = Tables(spark, tables_dir).display_labels
+    models = PublishedModels(spark, tables_dir, target)
+    prepared = VersionedTables(spark, f"{target}/reports")
+    build = prepared.begin()
+    build.write("overview_metrics", reports.overview_metrics(models.latest()))
+    build.write("role_demand_latest", reports.role_demand_latest(models.role_daily()))
+    build.write("top_multilocation_groups", reports.top_multilocation_groups(models.latest_sightings(), models.groups()))
+    build.write("list_postings", reports.list_postings(models.latest()))
+    selected = build.write("selected_skill_demand", reports.selectable_skill_demand(models.comparable(), labels))
+    top = build.write("top_skills", reports.top_skills_by_selection(selected, labels))
+    build.write("skill_trends", reports.skill_trend_by_selection(selected, top, labels))
+    prepared.publish(build)
+    return prepared.current().read("top_skills").drop("rank")
 
 
 def transform_build(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -123,41 +142,31 @@ def transform_build(spark: SparkSession, tables_dir: str, target: str | None = N
     models computed in place and such relations are not built at all (their
     row count is NULL).
     """
-    target = target or new_workspace(spark, "build")
-    models = Models(spark, tables_dir, postings, observations)
-    _store(quality.source_freshness(models.postings, models.observations, as_of), target, "_source_freshness")
-
-    def report(skills: DataFrame, daily: DataFrame) -> DataFrame:
-        return quality.quality_report(models.postings, models.observations, models.t.skill_dictionary,
-                                      models.t.search_segments, models.t.display_labels, skills, daily,
-                                      marts.skill_demand_summary(daily))
-
-    def failing_checks(checks: DataFrame) -> set[str]:
+    tables = VersionedTables(spark, target or new_workspace(spark, "build"))
+    build, models = tables.begin(), Models(spark, tables_dir, postings, observations)
+    build.write("_source_freshness", quality.source_freshness(models.postings, models.observations, as_of))
+
+    def failing_checks(skills: DataFrame, daily: DataFrame) -> set[str]:
+        checks = build.write("_checks", quality.quality_report(
+            models.postings, models.observations, models.t.skill_dictionary, models.t.search_segments,
+            models.t.display_labels, skills, daily, marts.skill_demand_summary(daily)))
         # At most one row per declared check reaches the driver.
         return {r["check_name"] for r in checks.filter(F.col("status") == "fail").select("check_name").collect()}
 
-    skipped: set[str] = set()
     if skip_failed_dependants:
-        checks = _store(report(models.skills(), checkpointed(models.skill_daily())), target, "_checks")
-        failing = failing_checks(checks)
-        skipped = {name for name, _ in BUILD_ORDER if any(_depends_on(name, c) for c in failing)}
-        built = build_models(models, target, skip=skipped)
+        failing = failing_checks(models.skills(), checkpointed(models.skill_daily()))
+        built = build_models(models, build, skip={name for name, _ in BUILD_ORDER if any(_depends_on(name, c) for c in failing)})
     else:
-        built = build_models(models, target)
-        checks = _store(report(built["int_job_posting_skills"][1], built["fct_skill_demand_daily"][1]),
-                        target, "_checks")
-        failing = failing_checks(checks)
+        built = build_models(models, build)
+        failing = failing_checks(built["int_job_posting_skills"], built["fct_skill_demand_daily"])
     rows = []
     for name, kind in BUILD_ORDER:
-        if name in built:
-            frame = built[name][1]
-            count = frame.count() if kind == "view" else frame.stored_rows
-            status = "skipped" if any(_depends_on(name, c) for c in failing) else "built"
-        else:
-            count, status = None, "skipped"
-        rows.append((name, kind, count, status))
+        count = None if name not in built else built[name].count() if kind == "view" else build.rows[name]
+        skipped = count is None or any(_depends_on(name, c) for c in failing)
+        rows.append((name, kind, count, "skipped" if skipped else "built"))
     log = spark.createDataFrame(rows, "relation string, materialization string, row_count bigint, status string")
-    _store(log, target, "_build_log")
+    build.write("_build_log", log)
+    tables.publish(build)
     return log.select("relation", "materialization", "row_count")
 
 

@@ -2,17 +2,20 @@
 
 ``tables_dir`` holds the input tables as ``<name>.parquet``. Every job reads
 the whole tables it needs and returns a lazy DataFrame; nothing is collected.
-The shared intermediate results (chosen postings, groups, skills, daily
-facts) are composed here so that Catalyst sees each job as one plan.
+The shared intermediate results (first postings, groups, skills, daily
+facts) are composed here.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hirelens.functions.schemas import SIGHTING_KEY
 from hirelens.operators import marts, quality, reports, staging
 from hirelens.session import checkpointed
 from hirelens.sources.tables import Tables
+from hirelens.sources.versions import VersionedTables
 
 # The run-to-check settings of the reports that take parameters.
 SEARCH_DEFAULT_COUNTRY = "de"
@@ -29,6 +32,7 @@ class Models:
         self._postings = postings
         self._observations = observations
         self._comparable: DataFrame | None = None
+        self._first: list[DataFrame] = []
 
     @property
     def postings(self) -> DataFrame:
@@ -40,25 +44,33 @@ class Models:
         """The sighting history (the stored table unless another frame was given)."""
         return self._observations if self._observations is not None else self.t.observations
 
-    def chosen(self) -> DataFrame:
-        return staging.chosen_postings(self.postings)
-
-    def chosen_with_groups(self) -> DataFrame:
-        return staging.with_fingerprints(self.chosen())
+    def first(self, columns: list[str]) -> DataFrame:
+        """First postings with at least the given columns, chosen once and then read by all models."""
+        for known in self._first:
+            if set(columns) <= set(known.columns):
+                return known
+        self._first.append(staging.first_postings(self.postings, columns))
+        return self._first[-1]
 
     def groups(self) -> DataFrame:
-        return staging.groups_from_chosen(self.chosen())
+        return self.first(staging.GROUP_COLUMNS).select(*staging.GROUP_COLUMNS)
+
+    def group_ids(self) -> DataFrame:
+        """Only the group of each posting, for facts that need nothing else of it."""
+        return self.first(["posting_group_id"])
 
     def skills(self) -> DataFrame:
-        return staging.skills_from_chosen(self.chosen(), self.t.skill_dictionary)
+        return staging.skills_of(self.first(staging.SKILL_POSTING_COLUMNS), self._mentions())
 
     def skills_with_groups(self) -> DataFrame:
-        """Posting-skill pairs carrying the posting's group id (tagged on fingerprinted rows)."""
-        return staging.skills_from_chosen(self.chosen_with_groups(), self.t.skill_dictionary,
-                                          carry=["posting_group_id"])
+        """Posting-skill pairs carrying the posting's group id."""
+        return staging.skills_of(self.first([*staging.SKILL_POSTING_COLUMNS, "posting_group_id"]), self._mentions(), carry=["posting_group_id"])
+
+    def _mentions(self) -> DataFrame:
+        return staging.skill_mentions(self.postings, self.t.skill_dictionary)
 
     def role_daily(self) -> DataFrame:
-        return marts.role_demand_daily(self.observations, self.groups())
+        return marts.role_demand_daily(self.observations, self.group_ids())
 
     def skill_daily(self) -> DataFrame:
         return marts.skill_demand_daily(self.observations, self.skills_with_groups())
@@ -67,7 +79,7 @@ class Models:
         return marts.skill_demand_summary(self.skill_daily())
 
     def latest(self) -> DataFrame:
-        return marts.latest_postings(self.chosen_with_groups(), self.observations)
+        return marts.latest_postings(self.first(marts.LATEST_POSTING_SOURCE), self.observations)
 
     def comparable(self) -> DataFrame:
         """Skill demand on complete dates, materialized once per job.
@@ -81,10 +93,56 @@ class Models:
                 self.skill_daily(), reports.complete_extract_dates(self.role_daily())))
         return self._comparable
 
+    def latest_sightings(self) -> DataFrame:
+        """Distinct sightings on the latest run date, rows with missing keys included."""
+        keys = self.observations.select(*SIGHTING_KEY)
+        return keys.where(F.col("extract_date") == keys.agg(F.max("extract_date")).scalar()).distinct()
+
     def filtered(self, country: str | None = None, role: str | None = None, window: bool = True) -> DataFrame:
         return reports.filter_skill_demand(self.comparable(), country, role, window)
 
 
+class PublishedModels(Models):
+    """The same models, read from the tables that were last published in a folder.
+
+    The build is looked up once, so all reports of one instance agree with
+    each other even if a newer build appears meanwhile.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, published: str):
+        super().__init__(spark, tables_dir)
+        self._build = VersionedTables(spark, published).current()
+
+    def groups(self) -> DataFrame:
+        return self._build.read("int_job_posting_groups")
+
+    def skills(self) -> DataFrame:
+        return self._build.read("int_job_posting_skills")
+
+    def role_daily(self) -> DataFrame:
+        return self._build.read("fct_role_demand_daily")
+
+    def skill_daily(self) -> DataFrame:
+        return self._build.read("fct_skill_demand_daily")
+
+    def skill_summary(self) -> DataFrame:
+        return self._build.read("mart_country_role_skill_demand")
+
+    def latest(self) -> DataFrame:
+        return self._build.read("mart_latest_postings")
+
+    def latest_sightings(self) -> DataFrame:
+        return self._build.read("latest_sightings")
+
+    def comparable(self) -> DataFrame:
+        return reports.comparable_skill_demand(self.skill_daily(), reports.complete_extract_dates(self.role_daily()))
+
+
+def _models(spark: SparkSession, tables_dir: str, published: str | None) -> Models:
+    """Reports take their models from a folder of published tables, or else build them from the input tables."""
+    return PublishedModels(spark, tables_dir, published) if published else Models(spark, tables_dir)
+
+
 # Staging and intermediate models -------------------------------------------------
 
 def load_skill_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +201,7 @@ def latest_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_role_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = Models(spark, tables_dir)
-    return marts.approx_role_demand_daily(m.observations, m.groups())
+    return marts.approx_role_demand_daily(m.observations, m.group_ids())
 
 
 def approx_skill_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,52 +211,52 @@ def approx_skill_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Reports -------------------------------------------------------------------------
 
-def overview_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.overview_metrics(Models(spark, tables_dir).latest())
+def overview_metrics(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return reports.overview_metrics(_models(spark, tables_dir, published).latest())
 
 
-def role_demand_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.role_demand_latest(Models(spark, tables_dir).role_daily())
+def role_demand_latest(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return reports.role_demand_latest(_models(spark, tables_dir, published).role_daily())
 
 
-def role_demand_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = Models(spark, tables_dir)
+def role_demand_long(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    m = _models(spark, tables_dir, published)
     return reports.role_demand_long(reports.role_demand_latest(m.role_daily()), m.t.display_labels)
 
 
-def top_multilocation_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = Models(spark, tables_dir)
-    return reports.top_multilocation_groups(m.t.observations, m.groups())
+def top_multilocation_groups(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    m = _models(spark, tables_dir, published)
+    return reports.top_multilocation_groups(m.latest_sightings(), m.groups())
 
 
-def complete_extract_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.complete_extract_dates(Models(spark, tables_dir).role_daily())
+def complete_extract_dates(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return reports.complete_extract_dates(_models(spark, tables_dir, published).role_daily())
 
 
-def comparable_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Models(spark, tables_dir).comparable()
+def comparable_skill_demand(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return _models(spark, tables_dir, published).comparable()
 
 
-def filter_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Models(spark, tables_dir).filtered()
+def filter_skill_demand(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return _models(spark, tables_dir, published).filtered()
 
 
-def top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = Models(spark, tables_dir)
+def top_skills(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    m = _models(spark, tables_dir, published)
     return reports.top_skills(m.filtered(), m.t.display_labels)
 
 
-def skill_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = Models(spark, tables_dir)
+def skill_trend(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    m = _models(spark, tables_dir, published)
     return reports.skill_trend(m.filtered(), None, m.t.display_labels)
 
 
-def list_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.list_postings(Models(spark, tables_dir).latest())
+def list_postings(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return reports.list_postings(_models(spark, tables_dir, published).latest())
 
 
-def search_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.search_postings(Models(spark, tables_dir).latest(), country=SEARCH_DEFAULT_COUNTRY,
+def search_postings(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return reports.search_postings(_models(spark, tables_dir, published).latest(), country=SEARCH_DEFAULT_COUNTRY,
                                    role=None, term=SEARCH_DEFAULT_TERM)
 
 
@@ -207,12 +265,12 @@ def apply_display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.apply_display_labels(t.observations, t.skill_dictionary, t.display_labels)
 
 
-def inflation_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.inflation_breakdown(Models(spark, tables_dir).latest())
+def inflation_breakdown(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return reports.inflation_breakdown(_models(spark, tables_dir, published).latest())
 
 
-def skill_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.skill_coverage(Models(spark, tables_dir).skills())
+def skill_coverage(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return reports.skill_coverage(_models(spark, tables_dir, published).skills())
 
 
 # Data quality ----------------------------------------------------------------------

@@ -64,3 +64,13 @@ def checkpointed(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/hirelens/rdd-checkpoints")
     return df.checkpoint()
+
+
+def stored(df, purpose: str):
+    """Write ``df`` as Parquet into a fresh shared folder and read it back.
+
+    Unlike a checkpoint, later steps read only the columns they use.
+    """
+    path = new_workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

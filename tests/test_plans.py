@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from hirelens.plans import queries
+from hirelens.operators import checks, quality, staging
+from hirelens.plans import building, queries
+from hirelens.session import new_workspace
 from hirelens.sources import archive
 from hirelens.sources.tables import Tables
 
@@ -42,6 +44,45 @@ def test_archive_date_filter_is_pushed_to_the_scan(spark, root):
     assert scan and "extract_date" in scan[0].split("PushedFilters:")[1]
 
 
-def test_skill_tagging_needs_no_join(spark, root):
-    plan = _plan(queries.posting_skills(spark, root))
-    assert "Join" not in plan
+def exchanged_columns(plan: str) -> str:
+    """What is dealt out between tasks: each exchange with the lines below it that feed it."""
+    lines = plan.splitlines()
+    return "\n".join(" ".join(lines[i:i + 3]) for i, line in enumerate(lines) if "Exchange" in line)
+
+
+def test_models_do_not_shuffle_payloads_or_descriptions(spark, root, monkeypatch):
+    plans = []
+    stored = staging.stored
+
+    def noted(df, purpose):
+        plans.append(_plan(df))
+        return stored(df, purpose)
+
+    monkeypatch.setattr(staging, "stored", noted)
+    plans.append(_plan(queries.role_demand_daily(spark, root)))
+    assert len(plans) == 2
+    for plan in plans:
+        assert "raw_json" not in plan
+        assert "description" not in exchanged_columns(plan)
+
+
+def test_a_window_is_passed_to_the_scan_of_the_stored_fact(spark, root):
+    published = new_workspace(spark, "published")
+    building.publish_tables(spark, root, published)
+    plan = queries.filter_skill_demand(spark, root, published)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    fact = plan[plan.index("fct_skill_demand_daily"):]
+    assert "GreaterThanOrEqual(extract_date,ScalarSubquery" in fact[:fact.index("ReadSchema")]
+
+
+def test_checks_read_each_table_once(spark, root, monkeypatch):
+    plans = []
+    stored = checks.stored
+    monkeypatch.setattr(checks, "stored", lambda df, purpose: (plans.append(_plan(df)), stored(df, purpose))[1])
+    t = Tables(spark, root)
+    nothing = spark.createDataFrame([], "skill string, job_id string, posting_count long, deduped_posting_group_count long, "
+                                        "total_skill_mentions long, deduped_total_skill_mentions long")
+    quality.quality_report(t.job_postings, t.observations, t.skill_dictionary, t.search_segments, t.display_labels, nothing, nothing, nothing)
+    (plan,) = plans
+    for table in ("job_postings", "job_posting_observations", "skill_dictionary", "search_segments", "display_labels"):
+        assert len([line for line in plan.splitlines() if f"/{table}.parquet" in line]) == 1, table

@@ -76,20 +76,3 @@ def test_display_helpers(spark):
                                    "normalized_job_title string, source_job_count long, location_count long")
     row = reports.display_multilocation_groups(groups).first()
     assert (row["company"], row["job_title"]) == ("M Ller Gmbh", "B2B Data Engineer")
-
-
-def test_large_dictionary_path_matches_literal_path(spark, data_dir, monkeypatch):
-    import os
-    from hirelens.operators import staging
-    from hirelens.sources.tables import Tables
-    t = Tables(spark, os.path.join(data_dir, "odd"))
-    chosen = staging.chosen_postings(t.job_postings)
-    literal = sorted(map(tuple, staging.skills_from_chosen(chosen, t.skill_dictionary).collect()))
-    # Force the path used for dictionaries too large for one literal test per entry.
-    monkeypatch.setattr(staging, "LITERAL_MATCH_MAX_PATTERNS", 3)
-    joined = sorted(map(tuple, staging.skills_from_chosen(chosen, t.skill_dictionary).collect()))
-    assert joined == literal
-    # With even the irregular patterns over the limit, they go through a LIKE join.
-    monkeypatch.setattr(staging, "LITERAL_MATCH_MAX_PATTERNS", 1)
-    like_joined = sorted(map(tuple, staging.skills_from_chosen(chosen, t.skill_dictionary).collect()))
-    assert like_joined == literal

@@ -119,6 +119,16 @@ def skill_demand_dashboard(summary: DataFrame) -> DataFrame:
     )
 
 
+def sighting_rank() -> Column:
+    """Smallest for a posting's latest sighting: latest date, then later load, then codes ascending."""
+    return F.struct(
+        (-F.unix_date("extract_date")).alias("neg_day"),
+        (-F.unix_micros("observed_at")).alias("neg_ts"),
+        F.col("search_country"),
+        F.col("search_role"),
+    )
+
+
 def posting_lifetimes(observations: DataFrame) -> DataFrame:
     """One pass per posting: first/latest date, distinct dates and the latest sighting.
 
@@ -129,17 +139,11 @@ def posting_lifetimes(observations: DataFrame) -> DataFrame:
     combines map-side, so copies of one sighting never gather in one task.
     """
     keyed = observations.select(*SIGHTING_KEY, "observed_at").dropna(subset=SIGHTING_KEY)
-    rank = F.struct(
-        (-F.unix_date("extract_date")).alias("neg_day"),
-        (-F.unix_micros("observed_at")).alias("neg_ts"),
-        F.col("search_country"),
-        F.col("search_role"),
-    )
     agg = keyed.groupBy(*POSTING_KEY).agg(
         F.min("extract_date").alias("first_observed_date"),
         F.max("extract_date").alias("latest_extract_date"),
         F.count_distinct("extract_date").alias("times_observed"),
-        F.min(rank).alias("latest"),
+        F.min(sighting_rank()).alias("latest"),
     )
     return agg.select(
         *POSTING_KEY, "first_observed_date", "latest_extract_date", "times_observed",
@@ -162,13 +166,7 @@ def observation_summary(observations: DataFrame) -> DataFrame:
 def latest_observation(observations: DataFrame) -> DataFrame:
     """Per posting, its most recent sighting (date, then later load, then codes ascending)."""
     keyed = observations.select(*SIGHTING_KEY, "observed_at").dropna(subset=SIGHTING_KEY)
-    rank = F.struct(
-        (-F.unix_date("extract_date")).alias("neg_day"),
-        (-F.unix_micros("observed_at")).alias("neg_ts"),
-        F.col("search_country"),
-        F.col("search_role"),
-    )
-    agg = keyed.groupBy(*POSTING_KEY).agg(F.min(rank).alias("r"))
+    agg = keyed.groupBy(*POSTING_KEY).agg(F.min(sighting_rank()).alias("r"))
     return agg.select(
         *POSTING_KEY,
         F.date_from_unix_date(-F.col("r.neg_day")).alias("extract_date"),
@@ -197,8 +195,12 @@ def latest_postings(first_postings: DataFrame, observations: DataFrame) -> DataF
     ``LATEST_POSTING_SOURCE``. Lifetime and latest sighting come from one
     aggregation per posting.
     """
-    life = posting_lifetimes(observations)
-    joined = first_postings.select(*POSTING_KEY, *LATEST_POSTING_SOURCE).join(life, POSTING_KEY)
+    return latest_postings_of(first_postings, posting_lifetimes(observations))
+
+
+def latest_postings_of(first_postings: DataFrame, lifetimes: DataFrame) -> DataFrame:
+    """The mart's rows, given each posting's lifetime and latest segment."""
+    joined = first_postings.select(*POSTING_KEY, *LATEST_POSTING_SOURCE).join(lifetimes, POSTING_KEY)
     return joined.select(
         mkid("source", "job_id").alias("latest_posting_id"),
         "source", "job_id", "posting_group_id", "job_title", "company_name", "location", "country",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import load as loader
-from hirelens.operators import marts, quality, reports, staging
+from hirelens.operators import marts, quality, reports, staging, states
 from hirelens.plans.queries import Models, PublishedModels
 from hirelens.session import checkpointed, new_workspace
 from hirelens.sources import archive, pages
@@ -46,19 +46,23 @@ BUILD_ORDER = [
 ]
 
 
+_VIEWS_OVER_INPUT = ("stg_job_postings", "stg_job_posting_observations")
+
+
 def build_models(models: Models, build: TableBuild, skip: set[str] | frozenset[str] = frozenset()) -> dict[str, DataFrame]:
-    """Build the models in dependency order; tables are stored and read back.
+    """Build the models in dependency order; they are stored and read back.
 
-    Returns the frame of each relation built, by name. Views stay lazy.
-    Relations in ``skip`` are not built; callers skip every dependant of a
+    Returns the frame of each relation built, by name. The staging views only
+    rename and clean input columns, so they stay lazy. The posting skills are
+    stored too, since facts, reports and checks read them. Relations in ``skip`` are not built; callers skip every dependant of a
     skipped relation too.
     """
-    kinds, out = dict(BUILD_ORDER), {}
+    out: dict[str, DataFrame] = {}
 
     def add(name: str, make) -> DataFrame | None:
         if name in skip:
             return None
-        out[name] = build.write(name, make()) if kinds[name] in ("seed", "table") else make()
+        out[name] = make() if name in _VIEWS_OVER_INPUT else build.write(name, make())
         return out[name]
 
     add("skill_dictionary", lambda: staging.load_skill_dictionary(models.t.skill_dictionary))
@@ -67,10 +71,10 @@ def build_models(models: Models, build: TableBuild, skip: set[str] | frozenset[s
     # One choice of the first row per posting feeds the groups, the skills and the latest postings.
     if "int_job_posting_groups" not in skip:
         models.first([*staging.GROUP_COLUMNS, "country", "redirect_url"])
-    add("int_job_posting_groups", models.groups)
-    add("int_job_posting_skills", models.skills)
+    groups = add("int_job_posting_groups", models.groups)
+    skills = add("int_job_posting_skills", models.skills)
     add("fct_role_demand_daily", models.role_daily)
-    skill_daily = add("fct_skill_demand_daily", models.skill_daily)
+    skill_daily = add("fct_skill_demand_daily", lambda: marts.skill_demand_daily(models.observations, skills, groups))
     add("mart_latest_postings", models.latest)
     summary = add("mart_country_role_skill_demand", lambda: marts.skill_demand_summary(skill_daily))
     add("mart_skill_demand_dashboard", lambda: marts.skill_demand_dashboard(summary))
@@ -81,13 +85,12 @@ def publish(spark: SparkSession, tables_dir: str, target: str, postings: DataFra
             observations: DataFrame | None = None) -> TableBuild:
     """Build all tables that reports read under ``target``, and let readers take them once they are complete.
 
-    Besides the derived tables these are the posting skills and the sightings
-    of the latest run date, so that no report needs the raw tables.
+    They include the sightings of the latest run date, so that no report needs
+    the raw tables.
     """
     models, tables = Models(spark, tables_dir, postings, observations), VersionedTables(spark, target)
     build = tables.begin()
-    built = build_models(models, build)
-    build.write("int_job_posting_skills", built["int_job_posting_skills"])
+    build_models(models, build)
     build.write("latest_sightings", models.latest_sightings())
     tables.publish(build)
     return build
@@ -99,6 +102,30 @@ def publish_tables(spark: SparkSession, tables_dir: str, target: str | None = No
     return spark.createDataFrame([(name, build.rows[name]) for name in PUBLISHED_TABLES], "table_name string, row_count bigint")
 
 
+def advance_latest_postings(spark: SparkSession, tables: VersionedTables, postings: DataFrame, observations: DataFrame) -> DataFrame:
+    """Add newly loaded postings and sightings to the stored states, and return the mart of latest postings.
+
+    Reads the given rows and the states of the build published before; the
+    first call starts from the rows alone. Repeating a call changes nothing.
+    """
+    build, rows, seen = tables.begin(), states.posting_states(postings), states.sighting_states(observations)
+    if tables.has_build():
+        known = tables.current()
+        rows, seen = states.merge_postings(known.read("postings"), rows), states.merge_sightings(known.read("sightings"), seen)
+    mart = build.write("mart_latest_postings", states.latest_postings(build.write("postings", rows), build.write("sightings", seen)))
+    tables.publish(build)
+    return mart
+
+
+def daily_latest_postings(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Latest postings as a daily job keeps them: the states up to the last run day, then that day on top."""
+    t, tables = Tables(spark, tables_dir), VersionedTables(spark, target or new_workspace(spark, "latest-postings"))
+    last = t.observations.agg(F.max("extract_date")).first()[0]
+    newest = F.coalesce(F.col("extract_date") >= F.lit(last), F.lit(False))
+    advance_latest_postings(spark, tables, t.job_postings.where(~newest), t.observations.where(~newest))
+    return advance_latest_postings(spark, tables, t.job_postings.where(newest), t.observations.where(newest))
+
+
 def check_models(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish the models, then run the checks declared on them against the stored tables."""
     target = target or new_workspace(spark, "checked")
@@ -161,7 +188,7 @@ def transform_build(spark: SparkSession, tables_dir: str, target: str | None = N
         failing = failing_checks(built["int_job_posting_skills"], built["fct_skill_demand_daily"])
     rows = []
     for name, kind in BUILD_ORDER:
-        count = None if name not in built else built[name].count() if kind == "view" else build.rows[name]
+        count = None if name not in built else built[name].count() if name in _VIEWS_OVER_INPUT else build.rows[name]
         skipped = count is None or any(_depends_on(name, c) for c in failing)
         rows.append((name, kind, count, "skipped" if skipped else "built"))
     log = spark.createDataFrame(rows, "relation string, materialization string, row_count bigint, status string")

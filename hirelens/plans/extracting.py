@@ -7,11 +7,12 @@ fresh folder under the cluster's checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.session import new_workspace
+from hirelens.session import new_workspace, stored
 from hirelens.sources import archive, pages
 from hirelens.sources.tables import Tables
 
@@ -20,13 +21,14 @@ def request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.request_plan(Tables(spark, tables_dir).search_segments)
 
 
-def fetch_pages(spark: SparkSession, tables_dir: str,
-                fetch: Callable[[str, str, int, int, float], tuple[int, str | None]] | None = None,
-                concurrency: int = 4) -> DataFrame:
-    """Fetch every planned page with the given transport (there is no built-in network client)."""
-    if fetch is None:
-        raise ValueError("fetch_pages needs a transport: fetch(path, phrase, page, per_page, timeout)")
-    return pages.fetch_pages(request_plan(spark, tables_dir), fetch, concurrency)
+def fetch_run(spark: SparkSession, tables_dir: str, fetch: Callable[[Any, float], tuple[int, str | None]], run_id: int,
+              requests: DataFrame | None = None, concurrency: int = 4) -> DataFrame:
+    """Fetch every planned page with the given transport (there is no built-in network client), and store the pages.
+
+    ``requests`` may hand the transport further columns of each request.
+    """
+    planned = request_plan(spark, tables_dir) if requests is None else requests
+    return stored(pages.fetch_pages(planned, fetch, run_id, concurrency), "fetched-pages")
 
 
 def unpack_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

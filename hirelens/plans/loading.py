@@ -94,3 +94,10 @@ def ordered_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = catalog_over(spark, tables_dir, "backfill")
     return loader.ordered_backfill(spark, t.archive_lines, t.search_segments, catalog)
 
+
+def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the archive date by date, and return the history of those loads."""
+    t = Tables(spark, tables_dir)
+    catalog = catalog_over(spark, tables_dir, "backfill")
+    loader.ordered_backfill(spark, t.archive_lines, t.search_segments, catalog)
+    return loader.backfill_history(catalog)

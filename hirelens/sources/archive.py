@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.expressions import is_blank, is_one_json_object
 from hirelens.functions.schemas import LINE_KEY, PAYLOAD_SCHEMA
+from hirelens.session import stored
 
 DEFAULT_SOURCE = "searchapi"
 
@@ -200,7 +202,8 @@ def archive_write(unpacked: DataFrame, runs: DataFrame, root: str) -> None:
     (run_id, search_country, search_role, extract_date) of every run segment
     with a counted page, so a segment with no records still gets its (empty)
     file. Dynamic partition overwrite replaces exactly the written runs'
-    folders. A file's lines are gathered into one row: a run segment holds at
+    folders. If a run was archived under another date before, its file there
+    is replaced by an empty one, so that its payloads count once. A file's lines are gathered into one row: a run segment holds at
     most max_pages x results_per_page payloads, a bound set by the search
     configuration, not by the data volume.
     """
@@ -212,10 +215,26 @@ def archive_write(unpacked: DataFrame, runs: DataFrame, root: str) -> None:
         F.col("search_country").alias("country"), "search_role",
         F.date_format("extract_date", "yyyy-MM-dd").alias("date"), "run_id",
         F.coalesce("value", F.lit("")).alias("value"))
+    moved = _archived_runs(runs.sparkSession, root).join(files, ["country", "search_role", "run_id"], "left_semi").join(
+        files, ["country", "search_role", "date", "run_id"], "left_anti")
+    files = files.unionByName(moved.withColumn("value", F.lit("")))
     (files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("country", "search_role", "date", "run_id").text(root))
 
 
+def _archived_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Where each run of an archive folder lies; nothing if there is no such folder yet."""
+    places = "country string, search_role string, date string, run_id long"
+    try:
+        archived = spark.read.format("text").schema(f"value string, {places}").option("wholetext", True).load(root)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], places)
+    # Stored, since these folders are about to be overwritten.
+    return stored(archived.select("country", "search_role", "date", "run_id"), "archived-runs")
+
+
 def archive_readback(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
     """The lines of the given runs' archive files as read back from disk."""
     files = archive_files(spark.read.format("text").option("wholetext", True).load(root))

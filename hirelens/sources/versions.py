@@ -55,8 +55,17 @@ class VersionedTables:
         entry = [(dt.datetime.now(dt.timezone.utc),)]
         self.spark.createDataFrame(entry, _ENTRY_DDL).coalesce(1).write.parquet(f"{self.folder}/published/build={build.name}")
 
+    def has_build(self) -> bool:
+        try:
+            self.current()
+        except LookupError:
+            return False
+        return True
+
     def current(self) -> TableBuild:
-        """The build published last; raises if there is none."""
+        """The build published last; raises LookupError if there is none."""
+        # Reading a folder that is missing fails, so an empty entry is put there first.
+        self.spark.createDataFrame([], _ENTRY_DDL).write.mode("ignore").parquet(f"{self.folder}/published/build=none")
         entries = self.spark.read.schema("published_at timestamp, build string").parquet(f"{self.folder}/published")
         latest = entries.agg(F.max_by("build", F.struct("published_at", "build"))).first()[0]
         if latest is None:

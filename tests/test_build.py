@@ -54,7 +54,7 @@ def test_reports_from_published_tables(spark, data_dir, published, name):
 
 def test_readers_keep_their_build_until_the_next_is_complete(spark):
     tables = VersionedTables(spark, new_workspace(spark, "versions"))
-    with pytest.raises(Exception):
+    with pytest.raises(LookupError):
         tables.current()
     first, second = tables.begin(), tables.begin()
     first.write("t", spark.range(3))
@@ -85,3 +85,13 @@ def test_checks_of_stored_models(spark, data_dir):
     assert [kinds.count(k) for k in ("not_null", "unique", "accepted_values", "relationships")] == [58, 8, 12, 7]
     untitled = queries.latest_postings(spark, os.path.join(data_dir, "odd")).where("job_title is null").count()
     assert found["not_null:mart_latest_postings.job_title"]["failures"] == untitled
+
+
+def test_a_day_on_top_of_the_states_equals_a_rebuild(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    folder = new_workspace(spark, "states")
+    expected = rows(queries.latest_postings(spark, root))
+    assert rows(building.daily_latest_postings(spark, root, folder)) == expected
+    # The same day again, and all days at once, change nothing.
+    t = Tables(spark, root)
+    assert rows(building.advance_latest_postings(spark, VersionedTables(spark, folder), t.job_postings, t.observations)) == expected

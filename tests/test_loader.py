@@ -116,6 +116,37 @@ def test_backfill_equals_one_batch(spark, segments):
     assert len(again) == 2 and stepwise.postings().count() == 4
 
 
+def test_a_resumed_backfill_reports_all_it_inserted(spark, segments, monkeypatch):
+    lines = _lines(spark, [("de", "data_engineer", f"2026-06-0{d}", "a.jsonl", [json.dumps({"id": str(d)}), json.dumps({"id": "all"}), "{"]) for d in (1, 2, 3)])
+    catalog, commit = loader.Catalog(spark, new_workspace(spark, "test-stopped")), loader.commit_load
+
+    def stop_on_the_second_day(*args, only_date, **kwargs):
+        commit(*args, only_date=only_date, **kwargs)
+        if str(only_date) == "2026-06-02":  # committed, but not yet in the ledger
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(loader, "commit_load", stop_on_the_second_day)
+    with pytest.raises(KeyboardInterrupt):
+        loader.ordered_backfill(spark, lines, segments, catalog)
+    monkeypatch.setattr(loader, "commit_load", commit)
+    report = [tuple(r)[1:] for r in loader.ordered_backfill(spark, lines, segments, catalog).orderBy("extract_date").collect()]
+    assert report == [(2, 2, 2), (1, 2, 3), (1, 2, 4)]
+    history = loader.backfill_history(catalog).orderBy("extract_date").collect()
+    assert [tuple(r)[2:8] for r in history] == [(3, 1, 2, 0, 2, 0), (3, 1, 1, 1, 2, 0), (3, 1, 1, 1, 2, 0)]
+    assert len({r["load_id"] for r in history}) == 3 and sorted(r["loaded_at"] for r in history) == [r["loaded_at"] for r in history]
+
+
+def test_a_daily_load_reads_the_history_of_its_day(spark, segments):
+    catalog = loader.Catalog(spark, new_workspace(spark, "test-days"))
+    lines = _lines(spark, [("de", "data_engineer", f"2026-06-0{d}", "a.jsonl", [json.dumps({"id": str(d)})]) for d in (1, 2, 3)])
+    loader.load_archive(spark, lines, segments, catalog)
+    one_day = catalog.observations([dt.date(2026, 6, 2)])
+    assert [r["job_id"] for r in one_day.collect()] == ["2"]
+    assert len(one_day.inputFiles()) > 1  # the folders there are, of which the plan reads one
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(extract_date" in plan and "2026-06-02" in plan.split("PartitionFilters")[1]
+
+
 def test_daily_run_stops_at_first_bad_file(spark):
     segs = spark.createDataFrame([("de", "data_engineer", "data engineer", 1, 2, 50),
                                   ("de", "ai_engineer", "ai engineer", 2, 2, 50),

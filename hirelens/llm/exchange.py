@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from hirelens.llm.textarrays import free_memory
+
 PACKED_DDL = "bucket int, records binary"
 PACKED_SCHEMA = pa.schema([("bucket", pa.int32()), ("records", pa.binary())])
 HELD_RECORDS = 1_500_000
@@ -79,6 +81,7 @@ def whole_buckets(batches: Iterable[pa.RecordBatch], dtype: np.dtype, enough: in
             last = bucket
     if parts:
         yield np.frombuffer(b"".join(parts), dtype)
+    free_memory()
 
 
 def first_of_run(*sorted_columns: np.ndarray) -> np.ndarray:

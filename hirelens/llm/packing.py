@@ -32,6 +32,10 @@ from hirelens.sources.tables import table_path
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 
+#: Text that a task cuts into pieces, and encodes, at a time. Larger parts save little work and take much memory.
+BLOCK_BYTES = 512 << 10
+HELD_BYTES = 2 << 20
+
 PLAN_DDL = "length long, from_rank long, to_rank long, first_sequence long, per_sequence long, used long"
 
 
@@ -95,7 +99,7 @@ def _tokenize(batches: Iterable[pa.RecordBatch], vocabulary, capacity: int, with
 
     task = TaskContext.get().partitionId()
     seen = np.zeros(capacity + 1, np.int64)
-    for block, ids, first in encode_blocks(text_blocks(batches), encode):
+    for block, ids, first in encode_blocks(text_blocks(batches, block_bytes=BLOCK_BYTES), encode, HELD_BYTES):
         rows = defaultdict(list)
         for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True)):
             tokens = np.append(ids[a:b], np.uint32(SEPARATOR_ID))

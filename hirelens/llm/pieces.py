@@ -88,7 +88,8 @@ def take_spans(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[
     return flat[np.repeat(offsets[which] - before[:-1], lengths) + np.arange(before[-1])], before
 
 
-def encode_blocks(blocks: Iterable[TextBlock], encode: Encoder) -> Iterator[tuple[TextBlock, np.ndarray, np.ndarray]]:
+def encode_blocks(blocks: Iterable[TextBlock], encode: Encoder,
+                  held_bytes: int = HELD_BYTES) -> Iterator[tuple[TextBlock, np.ndarray, np.ndarray]]:
     """Each block with its token ids end to end, and where each document's start."""
     cache: dict[bytes, bytes] = {}
 
@@ -110,7 +111,7 @@ def encode_blocks(blocks: Iterable[TextBlock], encode: Encoder) -> Iterator[tupl
     for block in blocks:
         held.append(_cut(block))
         size += len(block.data)
-        if size >= HELD_BYTES:
+        if size >= held_bytes:
             yield from flush()
             held, size = [], 0
     if held:

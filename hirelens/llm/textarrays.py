@@ -11,6 +11,7 @@ with a probability of about 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -40,7 +41,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd base modulo 2**64, and their inverses."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES + 64)
+        size = max(n, 2 * len(_powers[0]))
         steps = []
         for base in (_BASE, pow(_BASE, -1, 2**64)):
             step = np.full(size, base, np.uint64)
@@ -69,6 +70,18 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix(sums + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
+def free_memory() -> None:
+    """Give back what finished work has left behind.
+
+    Python workers outlive their tasks, and freed memory stays with them. On an
+    executor that runs several stages it would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 @dataclass
 class TextBlock:
     """Some rows of a record batch, with the bytes of their texts end to end."""
@@ -120,6 +133,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield TextBlock(batch.slice(first, last - first), data[bounds[first]:bounds[last]],
                             bounds[first:last + 1] - bounds[first])
             first = last
+    free_memory()
 
 
 def per_document(values: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:

@@ -39,6 +39,9 @@ TOXIC_FROM = 0.3
 #: One labelled text in so many calibrates the score.
 CALIBRATION_PART = 5
 
+#: Text scored at a time. The pipeline scores while it writes whole documents, which takes much memory itself.
+SCORED_BYTES = 512 << 10
+
 #: Words are runs of letters; bytes above ASCII belong to letters.
 _NO_LETTER = np.ones(256, bool)
 _NO_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -106,7 +109,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _score(batches: Iterable[pa.RecordBatch], model: Broadcast, carry: list[str], calibrated: bool) -> Iterator[pa.RecordBatch]:
     known = model.value
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, block_bytes=SCORED_BYTES):
         history, word, doc = _grams(block)
         clear = np.maximum(known.ratios(history, word) - CLEAR_RATIO, 0)
         n = np.bincount(doc, minlength=len(block))

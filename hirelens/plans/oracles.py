@@ -6,7 +6,7 @@ names (job_postings, job_posting_observations, skill_dictionary, ...).
 
 from __future__ import annotations
 
-from hirelens.operators import marts_sql, quality_sql, reports_sql, staging_sql
+from hirelens.operators import market_sql, marts_sql, quality_sql, reports_sql, staging_sql
 from hirelens.sources import archive_sql, pages_sql
 
 ORACLE_SQL: dict[str, str] = {
@@ -41,6 +41,10 @@ ORACLE_SQL: dict[str, str] = {
     "apply_display_labels": reports_sql.APPLY_DISPLAY_LABELS_SQL,
     "inflation_breakdown": reports_sql.INFLATION_BREAKDOWN_SQL,
     "skill_coverage": reports_sql.SKILL_COVERAGE_SQL,
+    "location_demand_daily": market_sql.LOCATION_DEMAND_DAILY_SQL,
+    "skill_salaries": market_sql.SKILL_SALARIES_SQL,
+    "skill_pairs": market_sql.SKILL_PAIRS_SQL,
+    "vacancy_durations": market_sql.VACANCY_DURATIONS_SQL,
     "profile_postings": quality_sql.PROFILE_POSTINGS_SQL,
     "duplicate_observations": quality_sql.DUPLICATE_OBSERVATIONS_SQL,
     "orphan_observations": quality_sql.ORPHAN_OBSERVATIONS_SQL,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.schemas import SIGHTING_KEY
-from hirelens.operators import marts, quality, reports, staging
+from hirelens.operators import market, marts, quality, reports, staging
 from hirelens.session import checkpointed
 from hirelens.sources.tables import Tables
 from hirelens.sources.versions import VersionedTables
@@ -273,6 +273,29 @@ def skill_coverage(spark: SparkSession, tables_dir: str, published: str | None =
     return reports.skill_coverage(_models(spark, tables_dir, published).skills())
 
 
+# Market questions ----------------------------------------------------------------
+
+def location_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Models(spark, tables_dir)
+    return market.location_demand_daily(m.observations, m.groups(), m.t.display_labels)
+
+
+def skill_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Models(spark, tables_dir)
+    postings = m.first([*staging.SKILL_POSTING_COLUMNS, "posting_group_id", "currency", "salary_min", "salary_max"])
+    return market.skill_salaries(postings, m.skills())
+
+
+def skill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Models(spark, tables_dir)
+    return market.skill_pairs(m.groups(), m.skills())
+
+
+def vacancy_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Models(spark, tables_dir)
+    return market.vacancy_durations(m.observations, m.group_ids())
+
+
 # Data quality ----------------------------------------------------------------------
 
 def profile_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

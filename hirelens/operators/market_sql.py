@@ -67,3 +67,26 @@ SELECT source, search_country, search_role, days_open, at_risk, closed,
         WHERE (e.source, e.search_country, e.search_role) = (s.source, s.search_country, s.search_role) AND e.days_open <= s.days_open) AS share_open
 FROM steps s
 """
+
+WEEKLY_MARKET_REPORT_SQL = "WITH " + SKILLS_CTE + "," + SIGHTINGS_CTE + """,
+seen AS (
+  SELECT CAST(date_trunc('week', s.extract_date) AS DATE) AS week_start, s.*, g.posting_group_id
+  FROM sightings s LEFT JOIN grp g USING (source, job_id)
+),
+begun AS (SELECT search_country, search_role, posting_group_id, min(week_start) AS first_week FROM seen GROUP BY ALL),
+asked AS (
+  SELECT n.week_start, n.search_country, n.search_role, k.skill, count(DISTINCT n.posting_group_id) AS jobs
+  FROM seen n JOIN skills k USING (source, job_id) GROUP BY ALL
+),
+wanted AS (
+  SELECT *, row_number() OVER (PARTITION BY week_start, search_country, search_role ORDER BY jobs DESC, skill) AS place FROM asked
+)
+SELECT n.week_start, n.search_country, n.search_role, count(DISTINCT n.extract_date) AS run_days,
+       count(DISTINCT (n.source, n.job_id)) AS source_postings, count(DISTINCT n.posting_group_id) AS opportunities,
+       count(DISTINCT n.posting_group_id) FILTER (b.first_week = n.week_start) AS new_opportunities,
+       any_value(w.skill) AS top_skill
+FROM seen n
+LEFT JOIN begun b USING (search_country, search_role, posting_group_id)
+LEFT JOIN wanted w ON (w.week_start, w.search_country, w.search_role, w.place) = (n.week_start, n.search_country, n.search_role, 1)
+GROUP BY ALL
+"""

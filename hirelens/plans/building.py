@@ -253,3 +253,22 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, run_id: int | None = N
         if failed:
             raise RuntimeError(f"the load of {day} stopped at {failed[0]}; the models were not rebuilt")
     return transform_build(spark, tables_dir, f"{store}/models", catalog.postings(), catalog.observations())
+
+
+def full_history_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Bring history, archive and fetched pages into one catalog, and rebuild the published tables from it.
+
+    The archive is loaded first, then the payloads of all fetched pages, which
+    are archived before that. What cannot be loaded is set aside with its
+    reason. A later call with the same ``store`` inserts only what is missing.
+    Returns the role demand over all run dates.
+    """
+    t, store = Tables(spark, tables_dir), store or new_workspace(spark, "full-history")
+    catalog = loader.Catalog(spark, f"{store}/catalog", posting_paths=[table_path(tables_dir, "job_postings")],
+                             observation_paths=[table_path(tables_dir, "job_posting_observations")])
+    loader.load_archive(spark, t.archive_lines, t.search_segments, catalog)
+    root, runs = f"{store}/archive", pages.extract_summary(t.api_pages)
+    archive.archive_write(pages.unpack_pages(t.api_pages), runs, root)
+    loader.load_archive(spark, archive.archived_runs(spark, root), t.search_segments, catalog)
+    build = publish(spark, tables_dir, f"{store}/published", catalog.postings(), catalog.observations())
+    return build.read("fct_role_demand_daily")

@@ -45,6 +45,7 @@ ORACLE_SQL: dict[str, str] = {
     "skill_salaries": market_sql.SKILL_SALARIES_SQL,
     "skill_pairs": market_sql.SKILL_PAIRS_SQL,
     "vacancy_durations": market_sql.VACANCY_DURATIONS_SQL,
+    "weekly_market_report": market_sql.WEEKLY_MARKET_REPORT_SQL,
     "profile_postings": quality_sql.PROFILE_POSTINGS_SQL,
     "duplicate_observations": quality_sql.DUPLICATE_OBSERVATIONS_SQL,
     "orphan_observations": quality_sql.ORPHAN_OBSERVATIONS_SQL,

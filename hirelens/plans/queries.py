@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.schemas import SIGHTING_KEY
-from hirelens.operators import market, marts, quality, reports, staging
-from hirelens.session import checkpointed
+from hirelens.operators import market, marts, quality, reports, staging, versions
+from hirelens.session import checkpointed, new_workspace, stored
 from hirelens.sources.tables import Tables
 from hirelens.sources.versions import VersionedTables
 
@@ -296,6 +296,22 @@ def vacancy_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.vacancy_durations(m.observations, m.group_ids())
 
 
+def weekly_market_report(spark: SparkSession, tables_dir: str, pages: str | None = None) -> DataFrame:
+    """The weekly figures of every segment; a Markdown page for each week is written to ``pages``."""
+    m = Models(spark, tables_dir)
+    m.first([*staging.SKILL_POSTING_COLUMNS, "posting_group_id"])
+    report = stored(market.weekly_market_report(m.observations, m.group_ids(), m.skills()), "weekly-report")
+    pages = pages or new_workspace(spark, "weekly-pages")
+    market.market_report_pages(report).repartition("week_start").write.partitionBy("week_start").mode("overwrite").text(pages)
+    return report
+
+
+def posting_versions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """All versions of each ad in the catalog and the archive, kept as a table in ``target``."""
+    t, tables = Tables(spark, tables_dir), VersionedTables(spark, target or new_workspace(spark, "posting-versions"))
+    return versions.update_versions(tables, versions.catalog_content(t.job_postings).unionByName(versions.archived_content(t.archive_lines)))
+
+
 # Data quality ----------------------------------------------------------------------
 
 def profile_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -245,6 +245,13 @@ def archive_readback(spark: SparkSession, root: str, runs: DataFrame) -> DataFra
                         F.from_json("line", "id string")["id"].alias("job_id"))
 
 
+def archived_runs(spark: SparkSession, root: str) -> DataFrame:
+    """All lines that ``archive_write`` has put under ``root``, with files named so that earlier runs come first."""
+    files = archive_files(spark.read.format("text").option("wholetext", True).load(root))
+    by_run = F.format_string("run-%020d.jsonl", "run_id")
+    return explode_file_text(files.withColumn("file_name", by_run).drop("run_id"))
+
+
 def quarantine_summary(lines: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Per archive date and reason: how many lines could not be loaded, to watch feed quality."""
     return (quarantine_lines(lines, source)

@@ -24,8 +24,10 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 #: A text is odd when a measure lies further above its group's median than this
-#: many times the distance from the 10th percentile to the median, plus the
-#: second number, so that groups without any spread tolerate small deviations.
+#: many times the distance from the 10th percentile to the median, or, where that
+#: is more, twice the distance to the 75th. What a quarter of a group's texts
+#: have is thus usual there, even if most have none of it. The second number is
+#: added, so that groups without any spread tolerate small deviations.
 SPREAD = 6
 MEASURES = {"symbol_share": 0.04, "word_length": 1.5, "dup_line_rate": 0.02}
 #: With this many documents, a group's own limit counts as much as its language's.
@@ -73,8 +75,8 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _limit(sketch: Column, slack: float) -> Column:
-    middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.1))
-    return middle + SPREAD * (middle - low) + slack
+    low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.75))
+    return middle + F.greatest(SPREAD * (middle - low), 2 * (high - middle)) + slack
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:

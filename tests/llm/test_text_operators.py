@@ -134,6 +134,16 @@ def test_symbols_are_judged_within_their_source(spark):
     assert [r["doc_id"] for r in dropped.collect()] == [100]
 
 
+def test_limits_differ_where_sources_do(spark):
+    def text(i, symbols):
+        return " ".join(f"word{(i + j) % 97}" for j in range(60)) + " %" * symbols
+
+    # Every third text of source "code" has many symbols, and so has one of source "news".
+    rows = [(i, text(i, 24 if i % 3 == 0 else 0), "en", "code") for i in range(1, 400)] + [(i, text(i, 24 if i == 500 else 0), "en", "news") for i in range(400, 800)]
+    judged = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r["doc_id"] for r in judged.where("not kept").collect()] == [500]
+
+
 def test_packing(documents):
     from tokenizers import Tokenizer
 
@@ -209,6 +219,52 @@ def test_personal_data(documents):
     assert masked[12] == "mail <email> or <phone>, card <card>, host <ip> and 10.0.0.999" and masked[6] is None and masked[8] == found[8][0]
 
 
+BASE_PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def base_spans(text):
+    """Checked matches of the plain patterns, by Python's own search."""
+    def luhn(digits):
+        doubled = [d * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    for kind, (name, pattern) in enumerate(BASE_PATTERNS.items()):
+        for match in re.finditer(pattern, text):
+            digits = [int(c) for c in match[0] if c in "0123456789"]
+            if (name == "email" or name == "ip" and all(int(part) < 256 for part in match[0].split("."))
+                    or name == "card" and 14 <= len(digits) <= 19 and luhn(digits) or name == "phone" and 10 <= len(digits) <= 15):
+                yield match.start(), kind, match.end()
+
+
+def test_checked_kinds_equal_a_plain_search(spark):
+    random = Random(5)
+    # Made-up scraps that touch and overlap, some outside the basic plane.
+    scraps = ["4111 1111 1111 1111", "4111-1111-1111-1112", "10.0.0.1", "1.2.3.4.5.6.7.8", "256.1.1.1", "a@b.c", "x.y@", "@", "+49 30 1234-5678", "+1", " ", "-", ".", "0",
+              "37", "é", "😀", "(017)", "378282246310005", "\n", "+"]
+    texts = ["".join(random.choices(scraps, k=random.randrange(12))) for _ in range(600)] + ["a@b.cd 10.0.0.1 " * 700]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        assert [tuple(s) for s in row["pii"] if s["kind"] < 4] == sorted(base_spans(row["text"])), row["text"][:200]
+
+
+def test_labelers_find_further_kinds(spark):
+    # Made-up persons and numbers. Numbers of the same forms without such words before them are no personal data.
+    texts = [f"Dear Mrs. Anna Example{'s' * (i % 3)}, your SSN: 123-45-{6000 + i} is on file, tel: 030 1234{5000 + i}, api_key=ab12cd34ef56gh{1000 + i}" for i in range(40)]
+    texts += [f"parts 0301234{5000 + i} then lot-number-{i}-of-{i} and 5 000-00-{1000 + i}" for i in range(60)]
+    found = {r["doc_id"]: [(personal_data.KINDS[s["kind"]], r["text"][s["start"]:s["end"]]) for s in r["pii"]]
+             for r in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[3] == [("name", "Mrs. Anna Example"), ("identity", "123-45-6003"), ("national_phone", "030 12345003"), ("secret", "ab12cd34ef56gh1003")]
+    assert not any(found[i] for i in range(40, 100))
+
+
+def test_a_text_with_very_many_numbers(spark):
+    text = " ".join(f"{i};" for i in range(300_000)) + " a@b.cd;" * 20_000
+    [row] = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert len(row["pii"]) == 20_000 and row["pii"][-1]["end"] == len(text) - 1
+
+
 def test_reliability_follows_agreement():
     belief = personal_data.estimate_reliability({(1, 1, 1): 80, (0, 0, 0): 300, (1, 0, 0): 40, (1, 1, 0): 5})
     assert belief[1, 1, 1] > 0.9 and belief[1, 0, 0] < 0.5 and belief[0, 0, 0] < 0.05

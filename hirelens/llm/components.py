@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 
 from hirelens.llm.storage import stored
 
@@ -31,12 +31,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     draw every component together into a star; the number of rounds grows with
     the logarithm of its size.
     """
-    state = None
-    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "links")
-    while True:
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+    def written(pairs: DataFrame) -> tuple[DataFrame, dict]:
+        # Counted while they are written, so that no further job has to read them.
+        seen = Observation("links")
+        return stored(pairs.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), "links"), seen.get
+
+    links, state = written(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
+    while state["n"]:
+        before = state
+        links, state = written(_to_smallest(stored(_to_smallest(links, larger_only=True), "links"), larger_only=False))
+        if state == before:
             break
-        state = now
-        links = stored(_to_smallest(stored(_to_smallest(links, larger_only=True), "links"), larger_only=False), "links")
     return links.select(F.col("b").alias("node"), F.col("a").alias("root")).unionByName(links.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct())

@@ -151,8 +151,10 @@ def forest_candidates(nodes: DataFrame) -> DataFrame:
     rows = nodes.select("node", "signature").mapInArrow(_grow, "branch binary, node long, sketch binary")
     ordered = rows.repartitionByRange(parts, "branch", "node").sortWithinPartitions("branch", "node")
     found = stored(ordered.mapInArrow(partial(_neighbours, with_edges=True), _NEIGHBOUR_DDL), "neighbours")
-    # A few rows from each task of the sort, so one task can compare them.
-    edges = found.where("b is null").select("branch", F.col("a").alias("node"), "sketch").repartition(1).sortWithinPartitions("branch", "node")
+    # A few rows from each task of the sort, so one task can compare them. Short tasks send rows at both ends;
+    # repeats would take the places of other neighbours.
+    edges = (found.where("b is null").select("branch", F.col("a").alias("node"), "sketch").repartition(1)
+             .dropDuplicates(["branch", "node"]).sortWithinPartitions("branch", "node"))
     across = edges.mapInArrow(partial(_neighbours, with_edges=False), _NEIGHBOUR_DDL)
     return found.where("b is not null").unionByName(across).select("a", "b").distinct()
 

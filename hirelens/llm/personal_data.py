@@ -256,10 +256,12 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(apart, F.array_append(state["parts"], part)).otherwise(state["parts"]).alias("parts"))
 
     masked = F.aggregate("pii", start, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring("text", s["at"] + 1, F.length("text"))))
-    out = find_personal_data(documents).withColumn("text", F.when(F.size("pii") > 0, masked).otherwise(F.col("text")))
+    # A column of the caller's that is named like the findings steps aside.
+    found = find_personal_data(documents.withColumnRenamed("pii", "__own_pii"))
+    out = found.withColumn("text", F.when(F.size("pii") > 0, masked).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+    return out.select(*(F.col("__own_pii").alias(c) if c == "pii" else c for c in documents.columns))
 
 
 def _listed(spans: Column) -> Column:

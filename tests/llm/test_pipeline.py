@@ -18,3 +18,16 @@ def test_stages_keep_clean_documents_and_pack_them(spark):
         placed = sorted((r["offset"], r["length"]) for r in pieces if r["sequence_id"] == sequence)
         assert [offset for offset, _ in placed] == [sum(length for _, length in placed[:i]) for i in range(len(placed))]
         assert sum(length for _, length in placed) <= 2048
+
+
+def test_stages_keep_columns_named_like_their_own_results(spark):
+    names = ["kept", "keep_id", "group_size", "text_sha256", "dropped", "pii", "score", "component_id"]
+    docs = spark.createDataFrame([(i, f"a plain text with number {i} and some words", *names) for i in range(3)],
+                                 "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    folder = new_workspace(spark, "clashing-names")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, folder)
+        assert after.columns == docs.columns and all(list(r)[2:] == names for r in after.collect())
+        assert after.count() == 3
+    assert corpus_pipeline.pack(spark, docs, folder).count() == 3

@@ -26,7 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep one document."""
-    return mark_exact_copies(docs).where("kept").select(*docs.columns)
+    # The result has columns of its own, which must not meet those of the documents.
+    aside = {c: f"__own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    return mark_exact_copies(docs.withColumnsRenamed(aside)).where("kept").select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows that share an id stay or go together: they stay if any of them would.
     """
     groups = near_duplicate_groups(docs)
-    dropped = stored(groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept").select(F.col("doc_id").alias("dropped")), "dropped")
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
+    dropped = stored(groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept").select(F.col("doc_id").alias("__dropped")), "dropped")
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("__dropped")), "left_anti")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

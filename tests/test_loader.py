@@ -175,3 +175,9 @@ def test_strict_json_and_iso_instants(spark):
     frame = spark.createDataFrame(rows, "search_country string, search_role string, extract_date date, file_name string, line_no int, line string, archived_at timestamp")
     found = {r["line"]: (r["malformed"], r["reject_reason"]) for r in archive.map_parsed(archive.parse_lines(frame)).collect()}
     assert found == lines
+
+
+@pytest.mark.parametrize("query", [archive.quarantine_summary])
+def test_each_line_is_parsed_once(spark, capsys, query):
+    query(_lines(spark, [("de", "data_engineer", "2026-06-01", "a.jsonl", ["{}"])])).explain()
+    assert capsys.readouterr().out.count("from_json(StructField(id,") == 1

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from hirelens.operators import load as loader
+from hirelens.operators import versions
 from hirelens.session import new_workspace
 from hirelens.sources import archive
 
@@ -177,7 +178,7 @@ def test_strict_json_and_iso_instants(spark):
     assert found == lines
 
 
-@pytest.mark.parametrize("query", [archive.quarantine_summary, archive.quarantine_lines])
+@pytest.mark.parametrize("query", [archive.quarantine_summary, archive.quarantine_lines, versions.archived_content])
 def test_each_line_is_parsed_once(spark, capsys, query):
     query(_lines(spark, [("de", "data_engineer", "2026-06-01", "a.jsonl", ["{}"])])).explain()
     assert capsys.readouterr().out.count("from_json(StructField(id,") == 1

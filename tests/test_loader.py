@@ -182,3 +182,9 @@ def test_strict_json_and_iso_instants(spark):
 def test_each_line_is_parsed_once(spark, capsys, query):
     query(_lines(spark, [("de", "data_engineer", "2026-06-01", "a.jsonl", ["{}"])])).explain()
     assert capsys.readouterr().out.count("from_json(StructField(id,") == 1
+
+
+def test_a_backfill_stages_one_small_file_for_each_date(spark, segments):
+    lines = _lines(spark, [("de", "data_engineer", f"2026-06-0{d}", "a.jsonl", [json.dumps({"id": f"{d}-{i}"}) for i in range(40)]) for d in (1, 2)])
+    plan = loader.stage_load(spark, lines.repartition(8), segments, loader.Catalog(spark, new_workspace(spark, "test-files")), stage_by_date=True)
+    assert plan.staged_postings().count() == 80 and len(plan.staged_postings().inputFiles()) == 2

@@ -188,3 +188,11 @@ def test_a_backfill_stages_one_small_file_for_each_date(spark, segments):
     lines = _lines(spark, [("de", "data_engineer", f"2026-06-0{d}", "a.jsonl", [json.dumps({"id": f"{d}-{i}"}) for i in range(40)]) for d in (1, 2)])
     plan = loader.stage_load(spark, lines.repartition(8), segments, loader.Catalog(spark, new_workspace(spark, "test-files")), stage_by_date=True)
     assert plan.staged_postings().count() == 80 and len(plan.staged_postings().inputFiles()) == 2
+
+
+def test_ledger_rows_keep_their_values(spark):
+    at = dt.datetime(2026, 6, 1, 6, 30, 0, 5, tzinfo=dt.timezone.utc)
+    written = loader._ledger_rows(spark, [(dt.date(2026, 6, 1), 3, 1, at), (dt.date(2026, 6, 2), 2**40, 0, at)])
+    assert written.rdd.getNumPartitions() == 1
+    assert written.selectExpr("string(extract_date)", "lines_read", "rejected", "unix_micros(loaded_at)").collect() == [
+        ("2026-06-01", 3, 1, int(at.timestamp()) * 10**6 + 5), ("2026-06-02", 2**40, 0, int(at.timestamp()) * 10**6 + 5)]

@@ -304,3 +304,8 @@ def test_archive_and_index(spark):
     assert rows(read) == sorted(expected, key=repr)
     one = warc.read_captures(spark.createDataFrame([("com,example,a)/x",), ("com,example,c)/",)], "url_key string"), folder, index)
     assert sorted(r["page_id"] for r in one.collect()) == [1, 6, 6]
+
+
+def test_buckets_of_contexts_do_not_grow_with_the_corpus():
+    assert context_mixing.context_buckets(3, 8) == 8
+    assert all(groups / context_mixing.context_buckets(groups, 8) <= 2 for groups in (17, 2_001, 50_000))

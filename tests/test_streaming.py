@@ -11,7 +11,7 @@ import os
 from hirelens.operators.load import Catalog, load_archive
 from hirelens.operators.quality import observation_counts
 from hirelens.session import new_workspace
-from hirelens.sources.archive import read_archive_folder
+from hirelens.sources.archive import explode_file_text, files_with_lines, read_archive_folder
 from hirelens.streaming import counts, loader, pages
 from hirelens.sources.pages import unpack_pages
 
@@ -88,3 +88,30 @@ def test_page_stream_keeps_latest_fetch(spark):
     want = unpack_pages(failed.unionByName(refetch)).orderBy("position").collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
     assert [r["job_id"] for r in got] == ["1", "b"]
+
+
+def test_folders_of_many_segments_are_listed_in_one_job(spark):
+    root = f"{new_workspace(spark, 'test-listing')}/landing"
+    for segment in range(35):
+        for day in range(33):
+            os.makedirs(f"{root}/country=c{segment // 5}/search_role=role_{segment % 5}/date={dt.date(2026, 6, 1) + dt.timedelta(day)}")
+    _write_file(f"{root}/country=c6/search_role=role_4/date=2026-06-03/a.jsonl", [json.dumps({"id": "1", "title": "one"})], 1_700_000_000)
+    group = "folders of the archive"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        files = loader.archive_stream(spark, root)
+        listing = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(listing) <= 1
+    files.writeStream.format("memory").queryName("listed").trigger(availableNow=True).start().awaitTermination()
+    assert [tuple(r) for r in spark.table("listed").select("search_country", "search_role", "extract_date", "file_name").collect()] == [
+        ("c6", "role_4", dt.date(2026, 6, 3), "a.jsonl")]
+
+
+def test_lines_of_a_file_end_with_either_newline(spark):
+    texts = ["a\r\nb\n", "a\n\nb", "a\n\n", "\r\n", "", "a\r"]
+    files = spark.createDataFrame([(str(i), text, 0) for i, text in enumerate(texts)], "file_name string, value string, archived_at int")
+    lines = sorted((r["file_name"], r["line_no"], r["line"]) for r in explode_file_text(files).collect())
+    assert lines == [("0", 1, "a"), ("0", 2, "b"), ("1", 1, "a"), ("1", 2, ""), ("1", 3, "b"), ("2", 1, "a"), ("5", 1, "a\r")]
+    assert {r["file_name"] for r in files_with_lines(files).collect()} == {name for name, _, _ in lines}

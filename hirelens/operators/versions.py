@@ -42,7 +42,8 @@ def archived_content(lines: DataFrame) -> DataFrame:
 
 def content_versions(content: DataFrame) -> DataFrame:
     """The versions in ``content``, with ``dates``: each run date and where its content was found."""
-    daily = content.groupBy(*POSTING_KEY, "extract_date").agg(F.min(F.struct("place", *CONTENT)).alias("c")).select(
+    # With a posting's rows in one place from the start, texts are exchanged and sorted by date only once.
+    daily = content.repartition("job_id").groupBy(*POSTING_KEY, "extract_date").agg(F.min(F.struct("place", *CONTENT)).alias("c")).select(
         *POSTING_KEY, "extract_date", "c.*")
     # One row per run date, so a posting has no more of them than the calendar has days.
     by_date = Window.partitionBy(*POSTING_KEY).orderBy("extract_date")

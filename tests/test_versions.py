@@ -49,6 +49,13 @@ def test_late_files_change_stored_versions(spark):
     assert _found(found) == EXPECTED
 
 
+def test_texts_are_exchanged_once(spark, capsys):
+    archived = versions.archived_content(_lines(spark, ADS))
+    for content in (archived, archived.union(archived.withColumn("source", F.lit("partnerfeed")))):
+        versions.content_versions(content).explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_versions_follow_the_daily_content(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     t = queries.Tables(spark, root)

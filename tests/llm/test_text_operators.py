@@ -8,6 +8,8 @@ from hashlib import sha1, sha256
 from math import log10
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -309,3 +311,26 @@ def test_archive_and_index(spark):
 def test_buckets_of_contexts_do_not_grow_with_the_corpus():
     assert context_mixing.context_buckets(3, 8) == 8
     assert all(groups / context_mixing.context_buckets(groups, 8) <= 2 for groups in (17, 2_001, 50_000))
+
+
+def test_contexts_travel_in_few_bytes():
+    random = Random(5)
+    texts = [" ".join(f"word{random.randrange(5_000)}" for _ in range(1_000)) for _ in range(100)]
+    group = pa.record_batch({"doc_id": list(range(100)), "text": texts, "held_out": [False] * 100})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, group.schema) as stream:
+        stream.write_batch(group)
+    packed = pa.record_batch({"group": [0], "documents": [sink.getvalue().to_pybytes()]})
+    sent = list(context_mixing._send_contexts([packed], context_mixing.context_bits(100_100), 4))
+    contexts = [len(context_mixing.expand(n)) for part in sent for n in part.column("n").to_pylist()]
+    size = sum(len(x) for part in sent for c in ("contexts", "n") for x in part.column(c).to_pylist())
+    assert sum(contexts) > 200_000 and size < 4 * sum(contexts)
+    totals = [context_mixing.expand(t) for part in sent for added in context_mixing._add_contexts([part]) for t in added.column("totals").to_pylist()]
+    assert list(map(len, totals)) == contexts and sum(int(t.sum()) for t in totals) == 5 * 100_100
+
+
+def test_squeezed_integers_and_their_order():
+    for numbers in ([], [0, 0], [255, 256, 0], [2**64 - 1, 1, 2**64 - 2, 2**64 - 1, 0]):
+        numbers = np.array(numbers, np.uint64)
+        assert context_mixing.expand(context_mixing.squeeze(numbers)).tolist() == numbers.tolist()
+        assert numbers[context_mixing.sorting_order(numbers)].tolist() == sorted(numbers.tolist())
